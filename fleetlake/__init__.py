@@ -20,5 +20,13 @@ Layout:
 * ``streaming`` -- Structured Streaming ingest and stateful operators.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+# Functions shipped to Python workers (grouped pandas functions, folds) are
+# pickled by value, so executors need no copy of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -104,7 +104,7 @@ def mark_cooldown(
     gap_us = F.unix_micros(F.col(time)) - F.unix_micros(F.col("__prev.t"))
     starts_run = F.col("__prev").isNull() | (gap_us >= F.lit(interval_us))
     rows = with_last_non_null(
-        rows, key, order, F.when(starts_run, F.struct(F.unix_micros(F.col(time)).alias("r"))), bucket, "__runs"
+        rows, key, order, {"__runs": F.when(starts_run, F.struct(F.unix_micros(F.col(time)).alias("r")))}, bucket
     )
     rows = rows.withColumn(RUN, F.col("__runs.r")).drop("__prev", "__runs")
     rows = rows.withColumn(TIME_US, F.unix_micros(F.col(time)))

@@ -57,7 +57,7 @@ def with_previous(
     carry = last_per_bucket.select(
         *key, BUCKET, F.lag("__last").over(Window.partitionBy(*key).orderBy(BUCKET)).alias("__carry")
     )
-    joined = rows.join(carry, on=[*key, BUCKET], how="left")
+    joined = join_null_safe(rows, carry, [*key, BUCKET])
     return joined.withColumn(out, F.coalesce(F.col("__in_bucket"), F.col("__carry"))).drop(
         "__in_bucket", "__carry", BUCKET
     )
@@ -67,32 +67,46 @@ def with_last_non_null(
     df: DataFrame,
     key: Sequence[str],
     order: Sequence[str | Column],
-    value: Column,
+    values: dict[str, Column],
     bucket: Column,
-    out: str,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Append ``out``: the latest non-null ``value`` of the same key at or before each row.
+    """For each ``out: value`` pair, append ``out``: the latest non-null ``value``
+    of the same key at or before each row.
 
     With ``inclusive=False`` the row itself is excluded (strictly before).
-    ``value`` is typically a struct that is null on rows that carry nothing.
+    Values are typically structs that are null on rows that carry nothing.
+    Several values share one window and one carry table.
     """
-    rows = df.withColumn(BUCKET, bucket).withColumn("__v", value)
+    names = list(values)
+    tmp = {n: f"__v{i}" for i, n in enumerate(names)}
+    rows = df.withColumn(BUCKET, bucket).withColumns({tmp[n]: values[n] for n in names})
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*key, BUCKET).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, end)
-    rows = rows.withColumn("__in_bucket", F.last("__v", ignorenulls=True).over(w))
+    rows = rows.withColumns({f"{tmp[n]}_in": F.last(tmp[n], ignorenulls=True).over(w) for n in names})
     order_key = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(_cols(order))])
-    # One row per (key, bucket), including buckets without any value, so the
+    # One row per (key, bucket), including buckets without a value, so the
     # carry reaches every bucket; max_by skips rows whose ordering key is null.
     last_per_bucket = rows.groupBy(*key, BUCKET).agg(
-        F.max_by("__v", F.when(F.col("__v").isNotNull(), order_key)).alias("__last")
+        *[F.max_by(tmp[n], F.when(F.col(tmp[n]).isNotNull(), order_key)).alias(f"{tmp[n]}_last") for n in names]
     )
     wb = Window.partitionBy(*key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    prior = last_per_bucket.select(*key, BUCKET, F.last("__last", ignorenulls=True).over(wb).alias("__carry"))
-    joined = rows.join(prior, on=[*key, BUCKET], how="left")
-    return joined.withColumn(out, F.coalesce(F.col("__in_bucket"), F.col("__carry"))).drop(
-        "__in_bucket", "__carry", "__v", BUCKET
+    prior = last_per_bucket.select(
+        *key, BUCKET, *[F.last(f"{tmp[n]}_last", ignorenulls=True).over(wb).alias(f"{tmp[n]}_carry") for n in names]
+    )
+    joined = join_null_safe(rows, prior, [*key, BUCKET])
+    joined = joined.withColumns({n: F.coalesce(F.col(f"{tmp[n]}_in"), F.col(f"{tmp[n]}_carry")) for n in names})
+    drop = [BUCKET] + [f"{tmp[n]}{sfx}" for n in names for sfx in ("", "_in", "_carry")]
+    return joined.drop(*drop)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``cols`` treating null as equal to null (a null device is a key like any other)."""
+    renamed = right.select(
+        *[F.col(c).alias(f"__r_{c}") for c in cols], *[c for c in right.columns if c not in cols]
     )
+    cond = [left[c].eqNullSafe(renamed[f"__r_{c}"]) for c in cols]
+    return left.join(renamed, cond, how).drop(*[f"__r_{c}" for c in cols])
 
 
 def running_count(
@@ -110,7 +124,7 @@ def running_count(
     per_bucket = rows.groupBy(*key, BUCKET).agg(F.sum("__f").alias("__n"))
     wb = Window.partitionBy(*key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*key, BUCKET, F.coalesce(F.sum("__n").over(wb), F.lit(0)).alias("__carry"))
-    joined = rows.join(carry, on=[*key, BUCKET], how="left")
+    joined = join_null_safe(rows, carry, [*key, BUCKET])
     return joined.withColumn(out, (F.col("__in_bucket") + F.col("__carry")).cast("long")).drop(
         "__in_bucket", "__carry", "__f", BUCKET
     )
