@@ -319,3 +319,57 @@ def emergency_near_fence(spark: SparkSession, folder: str, radius_km: float = FE
     return inc.where(F.col("distance_km") <= F.lit(float(radius_km))).select(
         "incidentId", "type", "status", "deviceId", F.col("last_update"), "distance_km"
     )
+
+
+# --- hotspots ----------------------------------------------------------------
+
+# Metres per degree used for a local planar frame around the training ground.
+METRES_PER_DEGREE_LAT = 110574.0
+METRES_PER_DEGREE_LON_EQUATOR = 111320.0
+
+
+def position_hotspot_clusters(spark: SparkSession, folder: str, k: int = 8, seed: int = 7, max_iter: int = 30) -> DataFrame:
+    """Group distinct GPS positions into ``k`` clusters (k-means) to find where riders gather.
+
+    Positions are projected to a local metric plane around the fence centre
+    so that distances are isotropic; Spark ML's k-means|| runs distributed.
+    One row per cluster: centre, points, devices, mean speed and the spread
+    (mean distance of its points to the centre, in metres).
+    """
+    import math
+
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    lat0 = FENCE_CENTRE[0]
+    kx = METRES_PER_DEGREE_LON_EQUATOR * math.cos(math.radians(lat0))
+    ky = METRES_PER_DEGREE_LAT
+    pts = decoded_feed(spark, folder, "gps").where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    pts = pts.distinct().select(
+        "deviceId",
+        "speed",
+        ((F.col("longitude") - F.lit(FENCE_CENTRE[1])) * F.lit(kx)).alias("x"),
+        ((F.col("latitude") - F.lit(lat0)) * F.lit(ky)).alias("y"),
+    )
+    feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(feats)
+    centres = spark.createDataFrame(
+        [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())], "cluster int, cx double, cy double"
+    )
+    assigned = model.transform(feats).select("cluster", "deviceId", "speed", "x", "y")
+    joined = assigned.join(F.broadcast(centres), on="cluster")
+    dist = F.sqrt((F.col("x") - F.col("cx")) ** 2 + (F.col("y") - F.col("cy")) ** 2)
+    return joined.groupBy("cluster", "cx", "cy").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.countDistinct("deviceId").alias("devices"),
+        F.avg("speed").alias("avg_speed"),
+        F.avg(dist).alias("spread_m"),
+    ).select(
+        "cluster",
+        (F.col("cy") / F.lit(ky) + F.lit(lat0)).alias("latitude"),
+        (F.col("cx") / F.lit(kx) + F.lit(FENCE_CENTRE[1])).alias("longitude"),
+        "points",
+        "devices",
+        "avg_speed",
+        "spread_m",
+    )

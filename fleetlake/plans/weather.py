@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake.operators.ordered import day_bucket, with_last_non_null
 from fleetlake.plans.tracks import points_with_flags, refresh_points
@@ -265,7 +266,7 @@ def speed_by_weather(spark: SparkSession, folder: str) -> DataFrame:
 # --- lookup requests ---------------------------------------------------------
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def shortest_decimal(x: pd.Series) -> pd.Series:
     """The shortest decimal text that reads back as the same double (positional notation)."""
     return x.map(lambda v: None if pd.isna(v) else np.format_float_positional(v, unique=True, trim="0"))
