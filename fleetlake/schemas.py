@@ -57,8 +57,31 @@ MESSAGE_LOG_DDL = (
 )
 
 
+_FLAT_TYPES = {
+    "string": T.StringType(),
+    "double": T.DoubleType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+    "date": T.DateType(),
+    "binary": T.BinaryType(),
+}
+
+
 def ddl_schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """A flat ``name type, ...`` layout as a StructType (all fields nullable).
+
+    Flat layouts are read without a running session; nested ones go through
+    Spark's parser.
+    """
+    fields = []
+    for part in ddl.split(","):
+        name, _, kind = part.strip().partition(" ")
+        if kind.strip() not in _FLAT_TYPES:
+            return T.StructType.fromDDL(ddl)
+        fields.append(T.StructField(name, _FLAT_TYPES[kind.strip()], True))
+    return T.StructType(fields)
 
 
 @dataclass(frozen=True)
