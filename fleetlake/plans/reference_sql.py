@@ -193,14 +193,15 @@ GROUP BY ALL
 """
 
 DEVICE_PROFILE_SQL = f"""
-SELECT deviceId,
-       regexp_replace(arg_max(make, struct_pack(t := "timestamp", i := id)), '^\\s+|\\s+$', '', 'g') AS make,
-       arg_max(model, struct_pack(t := "timestamp", i := id)) AS model,
-       arg_max(year, struct_pack(t := "timestamp", i := id)) AS year,
-       arg_max(fuelType, struct_pack(t := "timestamp", i := id)) AS fuelType,
-       count(*) AS messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen
-FROM ({decoded_sql('vehicle')}) WHERE deviceId IS NOT NULL AND "timestamp" IS NOT NULL
-GROUP BY deviceId
+SELECT deviceId, regexp_replace(l.make, '^\\s+|\\s+$', '', 'g') AS make, l.model AS model, l.year AS year,
+       l.fuelType AS fuelType, messages, first_seen, last_seen
+FROM (
+  SELECT deviceId,
+         arg_max(struct_pack(make := make, model := model, year := year, fuelType := fuelType),
+                 struct_pack(t := "timestamp", i := coalesce(id, ''))) AS l,
+         count(*) AS messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+  FROM ({decoded_sql('vehicle')}) WHERE deviceId IS NOT NULL AND "timestamp" IS NOT NULL
+  GROUP BY deviceId)
 """
 
 _STRIP = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
@@ -259,21 +260,21 @@ WITH p AS (
   FROM p
 ), runs AS (
   SELECT deviceId, run_no, min("timestamp") AS start_time, max("timestamp") AS end_time, count(*) AS points,
-         arg_min(latitude, struct_pack(t := "timestamp", i := id)) AS latitude,
-         arg_min(longitude, struct_pack(t := "timestamp", i := id)) AS longitude
+         arg_min(struct_pack(latitude := latitude, longitude := longitude),
+                 struct_pack(t := "timestamp", i := coalesce(id, ''))) AS f
   FROM s WHERE slow GROUP BY deviceId, run_no
 )
-SELECT deviceId, start_time, end_time, points, latitude, longitude FROM runs
+SELECT deviceId, start_time, end_time, points, f.latitude AS latitude, f.longitude AS longitude FROM runs
 WHERE epoch_us(end_time) - epoch_us(start_time) >= 60000000
 """
 
 STREAM_LATEST_POSITION_SQL = f"""
-SELECT deviceId, arg_max("timestamp", k) AS "timestamp", arg_max(id, k) AS id, arg_max(latitude, k) AS latitude,
-       arg_max(longitude, k) AS longitude, arg_max(speed, k) AS speed
-FROM (SELECT *, struct_pack(t := "timestamp", i := coalesce(id, ''), a := coalesce(latitude, -1e308),
-                             b := coalesce(longitude, -1e308), c := coalesce(speed, -1e308)) AS k FROM ({_GPS})
-      WHERE deviceId IS NOT NULL AND "timestamp" IS NOT NULL)
-GROUP BY deviceId
+SELECT deviceId, r."timestamp", r.id, r.latitude, r.longitude, r.speed FROM (
+  SELECT deviceId, arg_max(struct_pack("timestamp" := "timestamp", id := id, latitude := latitude,
+                                       longitude := longitude, speed := speed),
+                           struct_pack(t := "timestamp", i := coalesce(id, ''))) AS r
+  FROM ({_GPS}) WHERE deviceId IS NOT NULL AND "timestamp" IS NOT NULL
+  GROUP BY deviceId)
 """
 
 STREAM_REFRESH_POINTS_SQL = f"""
