@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.geo import FENCE_CENTRE, FENCE_RADIUS_KM, with_fence_distance, with_geodesic_km
+from fleetlake.functions.geo import FENCE_CENTRE, FENCE_RADIUS_KM, latitude_band, with_fence_distance, with_geodesic_km
 from fleetlake.functions.location import parse_location
 from fleetlake.operators.ordered import day_bucket, running_count, with_previous
 from fleetlake.plans.feeds import decoded_feed, gps_points
+from fleetlake.session import reuse
 
 TRIP_GAP_SECONDS = 300
 ORDER = ("timestamp", "id")
@@ -31,7 +32,7 @@ def trip_points(spark: SparkSession, folder: str, gap_seconds: float = TRIP_GAP_
     ``gap_seconds`` after the previous one. Adds ``trip_no`` and ``prev`` (the
     previous point's time, speed and slowness).
     """
-    pts = gps_points(spark, folder)
+    pts = reuse(gps_points(spark, folder))
     order = [F.col(c) for c in ORDER]
     bucket = day_bucket("timestamp")
     pts = with_previous(
@@ -49,7 +50,7 @@ def trip_points(spark: SparkSession, folder: str, gap_seconds: float = TRIP_GAP_
 
 def trip_sessions(spark: SparkSession, folder: str, gap_seconds: float = TRIP_GAP_SECONDS) -> DataFrame:
     """Trips per device with duration bounds, point count, geodesic distance and top speed."""
-    pts = trip_points(spark, folder, gap_seconds).drop("prev", "trip_start")
+    pts = reuse(trip_points(spark, folder, gap_seconds).drop("prev", "trip_start"))
     stats = pts.groupBy("deviceId", "trip_no").agg(
         F.min("timestamp").alias("start_time"),
         F.max("timestamp").alias("end_time"),
@@ -86,7 +87,7 @@ def stop_detection(
     gap_seconds: float = TRIP_GAP_SECONDS,
 ) -> DataFrame:
     """Stops: maximal runs of consecutive slow points within a trip lasting at least ``min_seconds``."""
-    pts = gps_points(spark, folder)
+    pts = reuse(gps_points(spark, folder))
     order = [F.col(c) for c in ORDER]
     bucket = day_bucket("timestamp")
     slow = F.coalesce(F.col("speed") < F.lit(float(slow_kmh)), F.lit(False))
@@ -110,7 +111,7 @@ def harsh_speed_events(
     spark: SparkSession, folder: str, threshold: float = 10.0, max_gap_seconds: float = 10.0
 ) -> DataFrame:
     """Successive GPS points whose speed changes faster than ``threshold`` km/h per second."""
-    pts = gps_points(spark, folder)
+    pts = reuse(gps_points(spark, folder))
     pts = with_previous(
         pts, ["deviceId"], [F.col(c) for c in ORDER], {"t": "timestamp", "speed": "speed"}, day_bucket("timestamp"), "prev"
     )
@@ -315,7 +316,8 @@ def incident_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
 def emergency_near_fence(spark: SparkSession, folder: str, radius_km: float = FENCE_RADIUS_KM) -> DataFrame:
     """Incidents whose latest place lies within the fence, with the distance to its centre."""
     inc = incident_current_state(spark, folder).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    inc = with_fence_distance(inc, centre=FENCE_CENTRE)
+    # A cheap latitude band drops incidents that cannot be inside before the exact distance.
+    inc = with_fence_distance(inc.where(latitude_band("latitude", FENCE_CENTRE[0], radius_km)), centre=FENCE_CENTRE)
     return inc.where(F.col("distance_km") <= F.lit(float(radius_km))).select(
         "incidentId", "type", "status", "deviceId", F.col("last_update"), "distance_km"
     )
@@ -351,7 +353,8 @@ def position_hotspot_clusters(spark: SparkSession, folder: str, k: int = 8, seed
         ((F.col("longitude") - F.lit(FENCE_CENTRE[1])) * F.lit(kx)).alias("x"),
         ((F.col("latitude") - F.lit(lat0)) * F.lit(ky)).alias("y"),
     )
-    feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
+    # k-means passes over the points once per iteration: compute them once.
+    feats = reuse(VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(feats)
     centres = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())], "cluster int, cx double, cy double"

@@ -20,6 +20,7 @@ from fleetlake.functions.timefmt import seconds_between
 from fleetlake.operators.cooldown import mark_cooldown
 from fleetlake.operators.ordered import day_bucket, running_count, with_previous
 from fleetlake.sources.gpx import POINT_COLUMNS, document_structure, track_points
+from fleetlake.session import reuse
 from fleetlake.sources.tables import gpx_documents
 
 POINT_KEY = ["file_name", "track_idx", "segment_idx", "point_idx"]
@@ -142,7 +143,7 @@ def _first_per_device_time(df: DataFrame) -> DataFrame:
 
 def fence_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Visits: maximal runs of in-fence points per device, with entry, last inside and exit times."""
-    pts = _first_per_device_time(_device_points(fence_points(spark, folder)))
+    pts = reuse(_first_per_device_time(_device_points(fence_points(spark, folder))))
     order = [F.col("time"), *[F.col(c) for c in DEVICE_TIEBREAK]]
     bucket = day_bucket("time")
     pts = with_previous(pts, ["device"], order, {"inside": "inside"}, bucket, out="prev")
@@ -179,7 +180,7 @@ def refresh_points(
     spark: SparkSession, folder: str, interval_seconds: float = REFRESH_INTERVAL_SECONDS
 ) -> DataFrame:
     """Points where a device refreshes its weather: the first, then each at least an interval after the last kept."""
-    pts = _device_points(gpx_points(spark, folder))
+    pts = reuse(_device_points(gpx_points(spark, folder)))
     kept = mark_cooldown(pts, ["device"], "time", DEVICE_TIEBREAK, interval_seconds, out="kept")
     return kept.where(F.col("kept")).select(
         "device", "time", "file_name", "track_idx", "segment_idx", "point_idx", "latitude", "longitude"
@@ -195,7 +196,7 @@ def suspension_records(fenced: DataFrame, interval_seconds: float = SUSPENSION_I
     The failure count and reason are derived from the point's identity, so
     reruns and task retries give the same records, and so are the ids.
     """
-    pts = _device_points(fenced)
+    pts = reuse(_device_points(fenced))
     inside = mark_cooldown(pts.where(F.col("inside")), ["device"], "time", DEVICE_TIEBREAK, interval_seconds, "fired")
     outside = pts.where(~F.col("inside")).withColumn("fired", F.lit(False))
     rows = inside.unionByName(outside)

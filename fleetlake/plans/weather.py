@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from fleetlake.operators.ordered import day_bucket, with_last_non_null
 from fleetlake.plans.tracks import points_with_flags, refresh_points
+from fleetlake.session import reuse
 from fleetlake.sources.tables import air_responses, weather_responses
 
 # Default lookup endpoints (current weather and air pollution).
@@ -216,7 +217,7 @@ def enrich_with_readings(
 
 def enriched_track_points(spark: SparkSession, folder: str) -> DataFrame:
     """Track points (with speed) enriched with the latest good readings of their device."""
-    pts = points_with_flags(spark, folder).where(F.col("device").isNotNull() & F.col("time").isNotNull())
+    pts = reuse(points_with_flags(spark, folder)).where(F.col("device").isNotNull() & F.col("time").isNotNull())
     pts = pts.select(
         "file_name", "track_idx", "segment_idx", "point_idx", "device", "time", "latitude", "longitude", "speed"
     )

@@ -70,3 +70,15 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
+
+
+def reuse(df):
+    """Compute ``df`` once and cut its lineage for plans that read it several times.
+
+    The rows are written by ``DataFrame.checkpoint`` to the shared
+    ``spark.checkpoint.dir``, so later stages read them back instead of
+    rescanning the source (or re-parsing documents), and a lost executor
+    never forces recomputation from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
