@@ -19,9 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.encode import encode_rows, time_text
+from fleetlake.functions.encode import encode_rows, json_object, time_text
 from fleetlake.functions.location import flatten_location, pack_location, parse_location
-from fleetlake.operators.decode import decode_feed, is_json_object
+from fleetlake.operators.decode import decoded_struct, is_json_object
 from fleetlake.operators.ordered import day_bucket, running_count
 from fleetlake.plans.tracks import fence_points, suspension_records
 from fleetlake.functions.geo import FENCE_CENTRE, FENCE_RADIUS_KM, geodesic_km
@@ -113,9 +113,9 @@ def sender_for(endpoint: str) -> Callable[[str, str], int]:
     return http_sender(endpoint)
 
 
-def _push_partitions(endpoint: str, min_interval_s: float):
+def _push_partitions(endpoint, min_interval_s: float):
     def push(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        send = sender_for(endpoint)
+        send = endpoint if callable(endpoint) else sender_for(endpoint)
         last = None
         for pdf in batches:
             out = []
@@ -149,11 +149,18 @@ def _push_partitions(endpoint: str, min_interval_s: float):
     return push
 
 
-def push_batches(batches: DataFrame, endpoint: str, senders: int | None = None, min_interval_s: float = 1.0) -> DataFrame:
+def push_batches(
+    batches: DataFrame,
+    endpoint: str | Callable[[str, str], int],
+    senders: int | None = None,
+    min_interval_s: float = 1.0,
+) -> DataFrame:
     """Post each batch's payload; one outcome row per batch.
 
-    Each partition is one sender that waits ``min_interval_s`` between posts,
-    so the request rate is bounded by the number of senders.
+    ``endpoint`` is a URL (``http(s)://`` or ``file://``) or a sender
+    ``(batch_id, payload) -> status``. Each partition is one sender that waits
+    ``min_interval_s`` between posts, so the request rate is bounded by the
+    number of senders. A failed post is recorded and the next batch is sent.
     """
     frame = batches.select("deviceId", "batch_no", "payload")
     if senders is None:
@@ -227,26 +234,48 @@ def vehicle_message_encode(spark: SparkSession, folder: str, topic: str = "vehic
 
 
 def republish_messages(log: DataFrame, topics: TopicRegistry = DEFAULT_TOPICS) -> DataFrame:
-    """Decoded rows of the five live feeds routed back to their topics as keyed JSON messages."""
-    parts = []
-    for feed, topic in topics.live().items():
+    """Decoded rows of the five live feeds routed back to their topics as keyed JSON messages.
+
+    One scan of the log: each message is decoded by its own topic's schema
+    inside a CASE on the topic, so all five feeds come out of one projection.
+    Rows that decode to all nulls are left out.
+    """
+    live = topics.live()
+    rows = log.where(F.col("topic").isin(list(live.values())))
+    # Decode each message once, into the column of its own feed.
+    rows = rows.select(
+        "topic",
+        *[F.when(F.col("topic") == t, decoded_struct(F.col("value"), f)).alias(f"__d_{f}") for f, t in live.items()],
+    )
+    key, value, keep = None, None, None
+    for feed, topic in live.items():
         cols = FEEDS[feed].columns
-        rows = decode_feed(log, feed, topics)
-        rows = rows.where(F.greatest(*[F.col(c).isNotNull() for c in cols]))
+        d = F.col(f"__d_{feed}")
         fields = {}
         for c in cols:
             if c == "timestamp":
-                fields[c] = time_text(F.col(c))
+                fields[c] = time_text(d.getField(c))
             elif c == "location":
-                fields[c] = location_object(F.col(c))
+                fields[c] = location_object(d.getField(c))
             else:
-                fields[c] = F.col(c)
-        key = F.col("id") if "id" in cols else F.lit(None).cast("string")
-        parts.append(encode_rows(rows, topic, key, fields))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+                fields[c] = d.getField(c)
+        any_value = F.coalesce(F.greatest(*[d.getField(c).isNotNull() for c in cols]), F.lit(False))
+        k = d.getField("id") if "id" in cols else F.lit(None).cast("string")
+        v = json_object(fields)
+        is_topic = F.col("topic") == topic
+        key = F.when(is_topic, k) if key is None else key.when(is_topic, k)
+        value = F.when(is_topic, v) if value is None else value.when(is_topic, v)
+        keep = F.when(is_topic, any_value) if keep is None else keep.when(is_topic, any_value)
+    rows = rows.select("topic", key.alias("__key"), value.alias("__value"), keep.alias("__keep"))
+    hit = F.struct(
+        F.col("topic"), F.col("__key").cast("binary").alias("key"), F.col("__value").cast("binary").alias("value")
+    )
+    # A generator keeps the decoding in one projection (a filter would be
+    # pushed below it and decode every payload again).
+    kept = F.when(F.col("__keep"), F.array(hit)).otherwise(
+        F.array().cast("array<struct<topic:string,key:binary,value:binary>>")
+    )
+    return rows.select(F.inline(kept))
 
 
 def feed_republish(spark: SparkSession, folder: str, topics: TopicRegistry = DEFAULT_TOPICS) -> DataFrame:

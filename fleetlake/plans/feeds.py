@@ -248,22 +248,29 @@ def quarantine_reasons(messages: DataFrame, topics: TopicRegistry = DEFAULT_TOPI
 def feed_quarantine(spark: SparkSession, folder: str, topics: TopicRegistry = DEFAULT_TOPICS) -> DataFrame:
     """Live-feed messages that fail validation, with the first reason that applies."""
     judged = quarantine_reasons(message_log(spark, folder), topics)
-    return judged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+    # Keep failing messages with a generator rather than a filter: a filter on
+    # ``reason`` would be pushed below the projections and re-parse each
+    # payload once per field check.
+    hit = F.struct(F.col("topic"), F.col("partition"), F.col("offset"), F.col("reason"))
+    kept = F.when(F.col("reason").isNotNull(), F.array(hit)).otherwise(F.array().cast("array<struct<topic:string,partition:int,offset:bigint,reason:string>>"))
+    return judged.select(F.inline(kept))
 
 
 def distinct_devices_approx(
     spark: SparkSession, folder: str, topics: TopicRegistry = DEFAULT_TOPICS, rsd: float = 0.01
 ) -> DataFrame:
-    """Approximate distinct devices per topic and UTC day (HyperLogLog++, ~1% relative error)."""
-    log = message_log(spark, folder)
-    parts = []
-    for feed in ("vehicle", "gps", "traffic", "emergency"):
-        rows = decode_feed(log, feed, topics, keep=["topic"]).select("topic", "deviceId", "timestamp")
-        parts.append(rows)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    rows = rows.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
-    return rows.groupBy("topic", F.to_date("timestamp").alias("day")).agg(
+    """Approximate distinct devices per topic and UTC day (HyperLogLog++, ~1% relative error).
+
+    One scan of the message log: the four device-carrying feeds share the
+    ``deviceId`` and ``timestamp`` columns, so one decode of those two fields
+    serves every topic (the same values the full feed schemas give).
+    """
+    wanted = [topics.topic(f) for f in ("vehicle", "gps", "traffic", "emergency")]
+    log = message_log(spark, folder).where(F.col("topic").isin(wanted))
+    text = payload_text(F.col("value"))
+    parsed = F.when(is_json_object(text), F.from_json(text, "deviceId string, timestamp timestamp"))
+    rows = log.select("topic", parsed.getField("deviceId").alias("deviceId"), parsed.getField("timestamp").alias("ts"))
+    rows = rows.where(F.col("deviceId").isNotNull() & F.col("ts").isNotNull())
+    return rows.groupBy("topic", F.to_date("ts").alias("day")).agg(
         F.approx_count_distinct("deviceId", rsd).alias("devices")
     )
