@@ -47,9 +47,12 @@ def decoded_struct(value: Column, feed: str | Feed | None = None, ddl: str | Non
     """The decoded payload as a struct; null for undecodable values."""
     schema = ddl_schema(ddl) if ddl is not None else _feed(feed).schema
     text = payload_text(value)
-    parsed = F.when(is_json_object(text), F.from_json(text, schema))
+    # from_json alone gives all-null fields for malformed text, arrays,
+    # scalars and JSON null, so each payload is parsed once.
+    parsed = F.from_json(text, schema)
     if ddl is None and _feed(feed).name == "failures":
-        # Producers of this feed spell the device key deviceID.
+        # Producers of this feed spell the device key deviceID. get_json_object
+        # reads a prefix of broken text, so it only runs on well-formed objects.
         fallback = F.when(is_json_object(text), F.get_json_object(text, "$.deviceID"))
         parsed = F.when(
             parsed.isNotNull(),
@@ -86,6 +89,4 @@ def decode_wide_weather(messages: DataFrame, topics: TopicRegistry = DEFAULT_TOP
 
 def event_time(value: Column) -> Column:
     """Event time of a message as its feed decodes it (null when undecodable)."""
-    text = payload_text(value)
-    parsed = F.when(is_json_object(text), F.from_json(text, "timestamp timestamp"))
-    return parsed.getField("timestamp")
+    return F.from_json(payload_text(value), "timestamp timestamp").getField("timestamp")

@@ -267,8 +267,7 @@ def distinct_devices_approx(
     """
     wanted = [topics.topic(f) for f in ("vehicle", "gps", "traffic", "emergency")]
     log = message_log(spark, folder).where(F.col("topic").isin(wanted))
-    text = payload_text(F.col("value"))
-    parsed = F.when(is_json_object(text), F.from_json(text, "deviceId string, timestamp timestamp"))
+    parsed = F.from_json(payload_text(F.col("value")), "deviceId string, timestamp timestamp")
     rows = log.select("topic", parsed.getField("deviceId").alias("deviceId"), parsed.getField("timestamp").alias("ts"))
     rows = rows.where(F.col("deviceId").isNotNull() & F.col("ts").isNotNull())
     return rows.groupBy("topic", F.to_date("ts").alias("day")).agg(

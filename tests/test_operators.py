@@ -245,3 +245,8 @@ def test_last_non_null_inclusive_flag(spark, inclusive):
     out = with_last_non_null(df, ["k"], [F.col("t")], {"x": F.struct("v")}, day_bucket("t"), inclusive=inclusive)
     got = sorted((r.v, None if r.x is None else r.x.v) for r in out.collect())
     assert got == ([(1, 1), (2, 2)] if inclusive else [(1, None), (2, 1)])
+
+
+def test_truncated_failure_payload_stays_all_null(spark):
+    rows = _decode(spark, ['{"id": "f", "deviceID": "veh-1", "incidentId": "x", "type": "Te'], "failures")
+    assert all(v is None for v in rows[0].values())
