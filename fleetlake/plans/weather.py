@@ -289,3 +289,70 @@ def lookup_requests(
         F.struct(F.lit("air_quality").alias("kind"), F.concat(F.lit(air_quality_url), query).alias("url")),
     )
     return pts.select("device", "time", F.inline(kinds))
+
+
+# --- fetching lookups --------------------------------------------------------
+
+RESPONSE_DDL = "deviceId string, timestamp timestamp, kind string, status int, body string, fetched_at timestamp"
+
+
+def http_fetcher(api_key: str, timeout_s: float = 30.0):
+    """GET a lookup URL with the access key appended; returns (status, body text)."""
+    import urllib.error
+    import urllib.request
+
+    def fetch(url: str) -> tuple[int | None, str | None]:
+        full = f"{url}&appid={api_key}" if "?" in url else f"{url}?appid={api_key}"
+        try:
+            with urllib.request.urlopen(full, timeout=timeout_s) as resp:
+                return int(resp.status), resp.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as err:
+            return int(err.code), err.read().decode("utf-8", "replace")
+
+    return fetch
+
+
+def _fetch_partitions(fetcher, min_interval_s: float):
+    import time as _time
+
+    def run(batches):
+        last = None
+        for pdf in batches:
+            out = []
+            for rec in pdf.to_dict("records"):
+                if last is not None and min_interval_s > 0:
+                    wait = min_interval_s - (_time.monotonic() - last)
+                    if wait > 0:
+                        _time.sleep(wait)
+                try:
+                    status, body = fetcher(rec["url"])
+                except Exception as exc:  # an unreachable service is a failed lookup, not a failed job
+                    status, body = None, f"{type(exc).__name__}: {exc}"
+                last = _time.monotonic()
+                out.append(
+                    {
+                        "deviceId": rec["device"],
+                        "timestamp": rec["time"],
+                        "kind": rec["kind"],
+                        "status": status,
+                        "body": body,
+                        "fetched_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
+                    }
+                )
+            yield pd.DataFrame(out, columns=["deviceId", "timestamp", "kind", "status", "body", "fetched_at"])
+
+    return run
+
+
+def fetch_lookups(requests: DataFrame, fetcher, out: str, min_interval_s: float = 0.0) -> DataFrame:
+    """Fetch every lookup request and store status and body per request under ``out``.
+
+    ``requests`` has device, time, kind and url (as ``lookup_requests``
+    builds them); ``fetcher(url) -> (status, body)`` adds the access key
+    itself, so the key never becomes a column. Responses are written once and
+    read back, so a recomputed partition never repeats a request; failed
+    lookups are stored like any other response.
+    """
+    fetched = requests.mapInPandas(_fetch_partitions(fetcher, min_interval_s), RESPONSE_DDL)
+    fetched.write.mode("error").parquet(out)
+    return requests.sparkSession.read.parquet(out)

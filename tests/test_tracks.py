@@ -212,3 +212,30 @@ def test_rdp_matches_recursive_statement():
         x = np.cumsum([rnd.uniform(-8, 8) for _ in range(n)])
         y = np.cumsum([rnd.uniform(-8, 8) for _ in range(n)])
         assert list(np.flatnonzero(rdp_keep(x, y, 5.0))) == _rdp_reference(list(x), list(y), 5.0)
+
+
+def fake_fetcher(url: str):
+    """Answers made up for the test: weather always, air quality fails."""
+    if "air" in url:
+        return 500, '{"cod": 500, "message": "made-up failure"}'
+    return 200, '{"main": {"temp": 20.5, "humidity": 40}, "weather": [{"main": "Clear"}], "wind": {"speed": 1.5}}'
+
+
+def test_lookup_requests_and_fetch(spark):
+    import sys
+
+    from pyspark import cloudpickle
+
+    from fleetlake.plans import weather
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    folder = _write_points(spark, [(m, *IN) for m in (1, 7, 11)])
+    reqs = weather.lookup_requests(spark, folder, "https://w.example/weather", "https://w.example/air")
+    urls = sorted((r.kind, r.url) for r in reqs.collect())
+    assert urls[0] == ("air_quality", "https://w.example/air?lat=36.7083&lon=-4.4652")
+    assert urls[-1] == ("weather", "https://w.example/weather?lat=36.7083&lon=-4.4652&units=metric")
+    out = os.path.join(tempfile.mkdtemp(prefix="fetch-"), "responses")
+    got = weather.fetch_lookups(reqs, fake_fetcher, out).collect()
+    assert len(got) == 4 and {(r.kind, r.status) for r in got} == {("weather", 200), ("air_quality", 500)}
+    parsed = weather.parse_weather(spark.read.parquet(out).where("kind = 'weather'")).collect()
+    assert all(r.ok and r.weatherCondition == "Clear" for r in parsed)
