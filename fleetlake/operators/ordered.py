@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = "__bucket"
+KB = "__kb"
 
 
 def day_bucket(ts: str | Column) -> Column:
@@ -35,6 +35,21 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def _keyed(df: DataFrame, key: Sequence[str], bucket: Column) -> DataFrame:
+    """Add ``__kb``: one struct of (key, bucket).
+
+    Partitioning, windows and the carry join all use this single column.
+    Struct equality treats null fields as equal (a null device is a key like
+    any other) without the rewrite a null-safe join needs, so the join reuses
+    the window's partitioning instead of shuffling the rows again.
+    """
+    return df.withColumn(KB, F.struct(F.struct(*[F.col(k) for k in key]).alias("k"), bucket.alias("b")))
+
+
+def _carry_window() -> Window:
+    return Window.partitionBy(F.col(f"{KB}.k")).orderBy(F.col(f"{KB}.b"))
+
+
 def with_previous(
     df: DataFrame,
     key: Sequence[str],
@@ -49,17 +64,15 @@ def with_previous(
     for the result to be deterministic.
     """
     spec = F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in values.items()])
-    rows = df.withColumn(BUCKET, bucket)
-    w = Window.partitionBy(*key, BUCKET).orderBy(*_cols(order))
+    rows = _keyed(df, key, bucket)
+    w = Window.partitionBy(KB).orderBy(*_cols(order))
     rows = rows.withColumn("__in_bucket", F.lag(spec).over(w))
     order_key = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(_cols(order))])
-    last_per_bucket = rows.groupBy(*key, BUCKET).agg(F.max_by(spec, order_key).alias("__last"))
-    carry = last_per_bucket.select(
-        *key, BUCKET, F.lag("__last").over(Window.partitionBy(*key).orderBy(BUCKET)).alias("__carry")
-    )
-    joined = join_null_safe(rows, carry, [*key, BUCKET])
+    last_per_bucket = rows.groupBy(KB).agg(F.max_by(spec, order_key).alias("__last"))
+    carry = last_per_bucket.select(KB, F.lag("__last").over(_carry_window()).alias("__carry"))
+    joined = rows.join(carry, on=KB, how="left")
     return joined.withColumn(out, F.coalesce(F.col("__in_bucket"), F.col("__carry"))).drop(
-        "__in_bucket", "__carry", BUCKET
+        "__in_bucket", "__carry", KB
     )
 
 
@@ -80,35 +93,26 @@ def with_last_non_null(
     """
     names = list(values)
     tmp = {n: f"__v{i}" for i, n in enumerate(names)}
-    rows = df.withColumn(BUCKET, bucket).withColumns({tmp[n]: values[n] for n in names})
+    rows = _keyed(df, key, bucket).withColumns({tmp[n]: values[n] for n in names})
     end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*key, BUCKET).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, end)
+    w = Window.partitionBy(KB).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, end)
     rows = rows.withColumns({f"{tmp[n]}_in": F.last(tmp[n], ignorenulls=True).over(w) for n in names})
     order_key = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(_cols(order))])
     # One row per (key, bucket), including buckets without a value, so the
     # carry reaches every bucket; max_by skips rows whose ordering key is null.
-    last_per_bucket = rows.groupBy(*key, BUCKET).agg(
+    last_per_bucket = rows.groupBy(KB).agg(
         *[F.max_by(tmp[n], F.when(F.col(tmp[n]).isNotNull(), order_key)).alias(f"{tmp[n]}_last") for n in names]
     )
-    wb = Window.partitionBy(*key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    wb = _carry_window().rowsBetween(Window.unboundedPreceding, -1)
     prior = last_per_bucket.select(
-        *key, BUCKET, *[F.last(f"{tmp[n]}_last", ignorenulls=True).over(wb).alias(f"{tmp[n]}_carry") for n in names]
+        KB, *[F.last(f"{tmp[n]}_last", ignorenulls=True).over(wb).alias(f"{tmp[n]}_carry") for n in names]
     )
-    joined = join_null_safe(rows, prior, [*key, BUCKET])
+    joined = rows.join(prior, on=KB, how="left")
     joined = joined.withColumns({n: F.coalesce(F.col(f"{tmp[n]}_in"), F.col(f"{tmp[n]}_carry")) for n in names})
-    drop = [BUCKET] + [f"{tmp[n]}{sfx}" for n in names for sfx in ("", "_in", "_carry")]
+    drop = [KB] + [f"{tmp[n]}{sfx}" for n in names for sfx in ("", "_in", "_carry")]
     return joined.drop(*drop)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``cols`` treating null as equal to null (a null device is a key like any other)."""
-    renamed = right.select(
-        *[F.col(c).alias(f"__r_{c}") for c in cols], *[c for c in right.columns if c not in cols]
-    )
-    cond = [left[c].eqNullSafe(renamed[f"__r_{c}"]) for c in cols]
-    return left.join(renamed, cond, how).drop(*[f"__r_{c}" for c in cols])
-
-
 def running_count(
     df: DataFrame,
     key: Sequence[str],
@@ -118,13 +122,13 @@ def running_count(
     out: str,
 ) -> DataFrame:
     """Append ``out``: the number of rows of the key up to and including this one where ``flag`` holds."""
-    rows = df.withColumn(BUCKET, bucket).withColumn("__f", F.when(flag, 1).otherwise(0))
-    w = Window.partitionBy(*key, BUCKET).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = _keyed(df, key, bucket).withColumn("__f", F.when(flag, 1).otherwise(0))
+    w = Window.partitionBy(KB).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("__in_bucket", F.sum("__f").over(w))
-    per_bucket = rows.groupBy(*key, BUCKET).agg(F.sum("__f").alias("__n"))
-    wb = Window.partitionBy(*key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*key, BUCKET, F.coalesce(F.sum("__n").over(wb), F.lit(0)).alias("__carry"))
-    joined = join_null_safe(rows, carry, [*key, BUCKET])
+    per_bucket = rows.groupBy(KB).agg(F.sum("__f").alias("__n"))
+    wb = _carry_window().rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(KB, F.coalesce(F.sum("__n").over(wb), F.lit(0)).alias("__carry"))
+    joined = rows.join(carry, on=KB, how="left")
     return joined.withColumn(out, (F.col("__in_bucket") + F.col("__carry")).cast("long")).drop(
-        "__in_bucket", "__carry", "__f", BUCKET
+        "__in_bucket", "__carry", "__f", KB
     )
