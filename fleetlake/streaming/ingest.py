@@ -86,6 +86,7 @@ def land_feed(
     topics: TopicRegistry = DEFAULT_TOPICS,
     by_event_date: bool = False,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> tuple[StreamingQuery, str]:
     """Start the ingest of one feed into ``root/data`` (checkpoint ``root/checkpoint``)."""
     rows = decoded_stream(messages, feed, topics)
@@ -94,7 +95,8 @@ def land_feed(
         rows = rows.withColumn("event_date", F.to_date("timestamp"))
         parts = ["event_date"]
     out, ckpt = posixpath.join(root, "data"), posixpath.join(root, "checkpoint")
-    return start_parquet(rows, out, ckpt, partition_by=parts, available_now=available_now, name=None), out
+    query = start_parquet(rows, out, ckpt, partition_by=parts, available_now=available_now, processing_time=processing_time)
+    return query, out
 
 
 def _ingest_one(spark: SparkSession, folder: str, feed: str, job: str, by_event_date: bool = False) -> DataFrame:
