@@ -15,7 +15,7 @@ from fleetlake.functions.geo import FENCE_CENTRE, FENCE_RADIUS_KM, latitude_band
 from fleetlake.functions.location import parse_location
 from fleetlake.operators.ordered import day_bucket, running_count, with_previous
 from fleetlake.plans.feeds import decoded_feed, gps_points
-from fleetlake.session import reuse
+from fleetlake.session import job_folder, list_folder, path_exists, reuse
 
 TRIP_GAP_SECONDS = 300
 ORDER = ("timestamp", "id")
@@ -297,14 +297,39 @@ def incident_state(messages: DataFrame) -> DataFrame:
     )
 
 
+INCIDENT_LEDGER_COLUMNS = ["incidentId", "id", "timestamp", "type", "status", "deviceId", "location"]
+
+
+def merge_incidents(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """Merge emergency messages into the incidents table under ``root``; return the new table.
+
+    The table of record is a ledger of distinct incident messages; each merge
+    writes the next ledger snapshot (old ledger plus new messages, repeats
+    removed) and the current-state table derived from it. New incidents are
+    inserted and known ones updated; merging the same messages again changes
+    nothing, and ``updates`` stays an exact count of distinct ids.
+    """
+    snapshots = sorted(n for n in list_folder(spark, root) if n.startswith("v") and path_exists(spark, f"{root}/{n}/state/_SUCCESS"))
+    new = messages.select(*INCIDENT_LEDGER_COLUMNS)
+    if snapshots:
+        new = spark.read.parquet(f"{root}/{snapshots[-1]}/ledger").unionByName(new)
+    version = f"v{len(snapshots) + 1:010d}"
+    ledger = f"{root}/{version}/ledger"
+    new.distinct().write.parquet(ledger)
+    state = f"{root}/{version}/state"
+    incident_state(spark.read.parquet(ledger)).write.parquet(state)
+    return spark.read.parquet(state)
+
+
 def incident_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per reported incident: latest status, type and place, first report, updates."""
-    return incident_state(incident_messages(spark, folder))
+    """One current row per reported incident, merged into an incidents table: latest status,
+    type and place, first report and update count."""
+    return merge_incidents(spark, incident_messages(spark, folder), job_folder(spark, "incident_current_state"))
 
 
 def incident_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per day of first report and type, split by current status."""
-    inc = incident_current_state(spark, folder)
+    inc = incident_state(incident_messages(spark, folder))
     return inc.groupBy(F.to_date("first_reported").alias("day"), "type").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count(F.when(F.col("status") == "Resolved", 1)).alias("resolved"),
@@ -315,7 +340,7 @@ def incident_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def emergency_near_fence(spark: SparkSession, folder: str, radius_km: float = FENCE_RADIUS_KM) -> DataFrame:
     """Incidents whose latest place lies within the fence, with the distance to its centre."""
-    inc = incident_current_state(spark, folder).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    inc = incident_state(incident_messages(spark, folder)).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     # A cheap latitude band drops incidents that cannot be inside before the exact distance.
     inc = with_fence_distance(inc.where(latitude_band("latitude", FENCE_CENTRE[0], radius_km)), centre=FENCE_CENTRE)
     return inc.where(F.col("distance_km") <= F.lit(float(radius_km))).select(

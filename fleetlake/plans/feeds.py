@@ -20,6 +20,7 @@ from fleetlake.operators.decode import (
     payload_text,
 )
 from fleetlake.schemas import DEFAULT_TOPICS, FEEDS, LIVE_FEEDS, TopicRegistry
+from fleetlake.session import job_folder
 from fleetlake.sources.tables import message_log
 
 WATERMARK_SECONDS = 120
@@ -245,17 +246,35 @@ def quarantine_reasons(messages: DataFrame, topics: TopicRegistry = DEFAULT_TOPI
     return out.drop(*[c for c in out.columns if c.startswith("__")])
 
 
-def feed_quarantine(spark: SparkSession, folder: str, topics: TopicRegistry = DEFAULT_TOPICS) -> DataFrame:
-    """Live-feed messages that fail validation, with the first reason that applies."""
-    judged = quarantine_reasons(message_log(spark, folder), topics)
+def quarantine(messages: DataFrame, topics: TopicRegistry = DEFAULT_TOPICS) -> DataFrame:
+    """Failing live-feed messages with their raw key and value and the first failing reason."""
+    judged = quarantine_reasons(messages, topics)
     # Keep failing messages with a generator rather than a filter: a filter on
     # ``reason`` would be pushed below the projections and re-parse each
     # payload once per field check.
-    hit = F.struct(F.col("topic"), F.col("partition"), F.col("offset"), F.col("reason"))
-    kept = F.when(F.col("reason").isNotNull(), F.array(hit)).otherwise(F.array().cast("array<struct<topic:string,partition:int,offset:bigint,reason:string>>"))
+    hit = F.struct("topic", "partition", "offset", "key", "value", "timestamp", "reason")
+    empty = "array<struct<topic:string,partition:int,offset:bigint,key:binary,value:binary,timestamp:timestamp,reason:string>>"
+    kept = F.when(F.col("reason").isNotNull(), F.array(hit)).otherwise(F.array().cast(empty))
     return judged.select(F.inline(kept))
 
 
+def accepted_rows(messages: DataFrame, feed: str, topics: TopicRegistry = DEFAULT_TOPICS) -> DataFrame:
+    """One feed's messages that pass validation, decoded (the rows that continue downstream)."""
+    judged = quarantine_reasons(feed_messages_of(messages, feed, topics), topics)
+    return decode_feed(judged.where(F.col("reason").isNull()), feed, topics)
+
+
+def feed_messages_of(messages: DataFrame, feed: str, topics: TopicRegistry = DEFAULT_TOPICS) -> DataFrame:
+    return messages.where(F.col("topic") == topics.topic(feed))
+
+
+def feed_quarantine(spark: SparkSession, folder: str, topics: TopicRegistry = DEFAULT_TOPICS) -> DataFrame:
+    """Quarantine failing live-feed messages (raw key and value) into their own folder; return the reasons."""
+    out = job_folder(spark, "feed_quarantine", "quarantine")
+    quarantine(message_log(spark, folder), topics).write.partitionBy("topic").parquet(out)
+    return spark.read.parquet(out).select("topic", "partition", "offset", "reason")
+
+
 def distinct_devices_approx(
     spark: SparkSession, folder: str, topics: TopicRegistry = DEFAULT_TOPICS, rsd: float = 0.01
 ) -> DataFrame:

@@ -45,3 +45,28 @@ def test_compaction_keeps_rows_and_reduces_files(spark):
     files = [f for f in os.listdir(out) if f.endswith(".parquet")]
     assert len(files) == 1 and len([f for f in os.listdir(src) if f.endswith(".parquet")]) == 20
     assert spark.table("compact_test.t").where(F.col("v").isNull()).count() == sum(1 for r in rows if r[1] is None)
+
+
+def test_incident_merge_inserts_updates_and_is_idempotent(spark):
+    from fleetlake.plans.analytics import merge_incidents
+
+    t0 = "2026-03-02 08:00:00"
+    cols = "incidentId string, id string, timestamp timestamp, type string, status string, deviceId string, location string"
+
+    def frame(rows):
+        return spark.createDataFrame(rows, cols)
+
+    root = tempfile.mkdtemp(prefix="incidents-")
+    first = frame([("i1", "m1", dt(t0), "Fire", "Active", "veh-a", '{"latitude":36.7,"longitude":-4.4}')])
+    a = {r.incidentId: (r.status, r.updates) for r in merge_incidents(spark, first, root).collect()}
+    second = frame([("i1", "m2", dt("2026-03-02 08:05:00"), "fire ", "Resolved", "veh-a", None), ("i2", "m3", dt(t0), "Medical", "Active", "veh-b", None)])
+    b = {r.incidentId: (r.type, r.status, r.updates) for r in merge_incidents(spark, second, root).collect()}
+    c = {r.incidentId: (r.type, r.status, r.updates) for r in merge_incidents(spark, second, root).collect()}
+    assert a == {"i1": ("Active", 1)}
+    assert b == c == {"i1": ("Fire", "Resolved", 2), "i2": ("Medical", "Active", 1)}
+
+
+def dt(text):
+    import datetime
+
+    return datetime.datetime.fromisoformat(text)

@@ -250,3 +250,35 @@ def test_last_non_null_inclusive_flag(spark, inclusive):
 def test_truncated_failure_payload_stays_all_null(spark):
     rows = _decode(spark, ['{"id": "f", "deviceID": "veh-1", "incidentId": "x", "type": "Te'], "failures")
     assert all(v is None for v in rows[0].values())
+
+
+def test_quarantine_reasons_in_order(spark):
+    from fleetlake.plans.feeds import quarantine
+
+    # Made-up payloads, one per failure reason, plus two that pass.
+    cases = {
+        1: None,
+        2: b'{"id": "\xff"}',
+        3: b"not json",
+        4: b"[1, 2]",
+        5: b"{}",
+        6: b'{"id": "a", "year": "2019", "extra": 1}',
+        7: b'{"id": "a", "timestamp": 1700000000}',
+        8: b'{"id": "a", "deviceID": "veh-1"}',
+        9: b'{"id": "a", "year": 2019.0, "speed": 3, "timestamp": "2026-03-02T10:00:00+01:00"}',
+        10: b' {"id": "a", "location": {"latitude": 1}} ',
+    }
+    rows = [(b"k", v, "vehicle_data", 0, o, T0, 0) for o, v in cases.items()]
+    rows.append((b"w", b'{"temperature": 20, "id": "veh-1", "timestamp": "2026-03-02T10:00:00+00:00"}', "weather_data", 0, 11, T0, 0))
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    got = {r.offset: r.reason for r in quarantine(df).collect()}
+    assert got == {
+        1: "null_value",
+        2: "not_utf8",
+        3: "not_json",
+        4: "not_json",
+        5: "empty_object",
+        6: "type_mismatch",
+        7: "type_mismatch",
+        8: "unknown_key",
+    }
