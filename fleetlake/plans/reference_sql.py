@@ -374,6 +374,25 @@ SELECT deviceId, CAST("timestamp" AS DATE) AS day, count(*) AS readings, min(air
 FROM ({AIR_QUALITY_READINGS_SQL}) WHERE ok GROUP BY ALL
 """
 
+GPS_SILENCE_ALERTS_SQL = f"""
+WITH p AS (SELECT DISTINCT deviceId, "timestamp" FROM ({_GPS}) WHERE deviceId IS NOT NULL AND "timestamp" IS NOT NULL),
+n AS (SELECT *, lead("timestamp") OVER (PARTITION BY deviceId ORDER BY "timestamp") AS nt FROM p)
+SELECT deviceId, "timestamp" AS last_seen FROM n
+WHERE nt IS NULL OR epoch_us(nt) - epoch_us("timestamp") > 900000000
+"""
+
+GPS_WEATHER_ENRICHED_SQL = f"""
+WITH p AS (SELECT id, deviceId, "timestamp", latitude, longitude FROM ({_GPS})
+           WHERE deviceId IS NOT NULL AND "timestamp" IS NOT NULL),
+w AS (SELECT deviceId, "timestamp", temperature, weatherCondition, windSpeed, humidity
+      FROM ({WEATHER_READINGS_SQL}) WHERE ok),
+a AS (SELECT deviceId, "timestamp", airQualityIndex FROM ({AIR_QUALITY_READINGS_SQL}) WHERE ok)
+SELECT p.id, p.deviceId, p."timestamp", p.latitude, p.longitude,
+       w.temperature, w.weatherCondition, w.windSpeed, w.humidity, a.airQualityIndex
+FROM p ASOF JOIN w ON p.deviceId = w.deviceId AND p."timestamp" >= w."timestamp"
+       ASOF JOIN a ON p.deviceId = a.deviceId AND p."timestamp" >= a."timestamp"
+"""
+
 # Query name -> statement, for the jobs that have one.
 REFERENCE_SQL = {
     "vehicle_dashboard": VEHICLE_DASHBOARD_SQL,
@@ -405,6 +424,11 @@ REFERENCE_SQL = {
     "stop_detection": STOP_DETECTION_SQL,
     "stream_latest_position": STREAM_LATEST_POSITION_SQL,
     "stream_refresh_points": STREAM_REFRESH_POINTS_SQL,
+    "gps_refresh_points": STREAM_REFRESH_POINTS_SQL,
+    "gps_silence_alerts": GPS_SILENCE_ALERTS_SQL,
+    "stream_silence_alerts": GPS_SILENCE_ALERTS_SQL,
+    "gps_weather_enriched": GPS_WEATHER_ENRICHED_SQL,
+    "stream_weather_enriched": GPS_WEATHER_ENRICHED_SQL,
     "stream_feed_counts_windowed": STREAM_FEED_COUNTS_WINDOWED_SQL,
     "weather_readings": WEATHER_READINGS_SQL,
     "air_quality_readings": AIR_QUALITY_READINGS_SQL,
