@@ -6,20 +6,22 @@ kept), so no window frame expresses it: minutes 1, 7, 11, 20, 21 with a
 10-minute interval keep 1, 11 and 21, where a ``lag`` filter would keep only 1
 and tumbling windows 1, 11 and 20.
 
-Plan:
+Plan, exact and parallel even for a device that never pauses:
 
 1. Split each key's rows into *runs* at gaps of at least one interval. The
-   row after such a gap is always kept (whatever was kept before lies at
-   least an interval back), so runs are independent. The gap uses the
-   bucketed previous-row scan, which stays parallel for hot keys.
-2. Hash-partition by (key, run) and sort within partitions. A hot device's
-   many runs spread over many tasks.
-3. Fold each run in an Arrow-batched ``mapInPandas`` pass over the sorted
-   partition. Kept rows are found by jumping with ``searchsorted`` from one
-   kept time to the first time at least an interval later, so the Python
-   work is proportional to the number of kept rows, not to all rows. State
-   (the last kept time) carries across Arrow batches, so a run never has to
-   fit in memory.
+   row after such a gap is always kept, so runs are independent. The gap uses
+   the bucketed previous-row scan, which stays parallel for hot keys.
+2. Cut each run into *chunks* of fixed length (at least two intervals). Inside
+   a run consecutive kept rows are less than two intervals apart, so every
+   chunk holds a kept row, and the first kept row of a chunk is one of the
+   rows in its first interval (or the first row after it). For each such
+   candidate entry, a vectorised ``searchsorted`` walk gives the chunk's last
+   kept row. Chunks are summarised in parallel; each summary holds one row
+   per candidate, bounded by the rows in one interval.
+3. Walk the chunk summaries of each run in order: the last kept row of a
+   chunk fixes the entry of the next. This step sees candidates, not rows.
+4. Fold every chunk in parallel from its entry, in an Arrow-batched pass over
+   sorted partitions; state (the last kept time) carries across batches.
 """
 
 from __future__ import annotations
@@ -35,11 +37,78 @@ from pyspark.sql import types as T
 from fleetlake.operators.ordered import day_bucket, with_last_non_null, with_previous
 
 RUN = "__run"
+CHUNK = "__chunk"
+ENTRY = "__entry"
 TIME_US = "__t_us"
-
-
-def _fold_partitions(key_count: int, interval_us: int, out: str):
-    """Build the ``mapInPandas`` function that marks kept rows of sorted runs."""
+DEFAULT_CHUNK_SECONDS = 86_400
+
+
+def _orbit_exits(t: np.ndarray, starts: np.ndarray, interval_us: int) -> np.ndarray:
+    """Last kept time of the orbit from each start index over sorted times ``t``."""
+    pos = starts.astype(np.int64)
+    last = t[pos]
+    active = np.ones(len(pos), dtype=bool)
+    while active.any():
+        nxt = np.searchsorted(t, last[active] + interval_us, side="left")
+        ok = nxt < len(t)
+        idx = np.flatnonzero(active)
+        last[idx[ok]] = t[nxt[ok]]
+        active[idx[~ok]] = False
+    return last
+
+
+def _summarise(key_cols: list[str], interval_us: int, chunk_us: int):
+    """Per chunk: each candidate entry time and the last kept time reached from it."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        t = np.unique(pdf[TIME_US].to_numpy(dtype=np.int64))
+        head = pdf.iloc[0]
+        chunk, run_start = int(head[CHUNK]), int(head[RUN])
+        if chunk == 0:
+            starts = np.array([0])
+        else:
+            b = run_start + chunk * chunk_us
+            window = np.flatnonzero(t < b + interval_us)
+            after = np.searchsorted(t, b + interval_us, side="left")
+            extra = np.array([after] if after < len(t) else [], dtype=np.int64)
+            starts = np.unique(np.concatenate([window.astype(np.int64), extra]))
+        exits = _orbit_exits(t, starts, interval_us)
+        out = pd.DataFrame({ENTRY: t[starts], "__exit": exits})
+        for c in key_cols + [RUN, CHUNK]:
+            out[c] = head[c]
+        return out
+
+    return run
+
+
+def _walk(key_cols: list[str], interval_us: int):
+    """Per run: follow the chunks in order to find each chunk's entry time."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values([CHUNK, ENTRY], kind="stable")
+        chunks = {c: g for c, g in pdf.groupby(CHUNK, sort=True)}
+        entries, exit_t = [], None
+        for c in sorted(chunks):
+            g = chunks[c]
+            cand = g[ENTRY].to_numpy(dtype=np.int64)
+            if exit_t is None:
+                i = 0
+            else:
+                i = int(np.searchsorted(cand, exit_t + interval_us, side="left"))
+                i = min(i, len(cand) - 1)
+            entries.append((c, int(cand[i])))
+            exit_t = int(g["__exit"].to_numpy(dtype=np.int64)[i])
+        out = pd.DataFrame(entries, columns=[CHUNK, ENTRY])
+        head = pdf.iloc[0]
+        for c in key_cols + [RUN]:
+            out[c] = head[c]
+        return out
+
+    return run
+
+
+def _fold_partitions(group_cols: list[str], interval_us: int, out: str):
+    """``mapInPandas`` function: mark kept rows of sorted chunks, each from its entry."""
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state_group = None
@@ -49,9 +118,9 @@ def _fold_partitions(key_count: int, interval_us: int, out: str):
             if n == 0:
                 yield pdf.assign(**{out: pd.Series([], dtype=bool)})
                 continue
-            group_cols = [f"__k{i}" for i in range(key_count)] + [RUN]
             groups = pdf[group_cols]
             times = pdf[TIME_US].to_numpy(dtype=np.int64)
+            entry = pdf[ENTRY].to_numpy(dtype=np.int64)
             change = np.ones(n, dtype=bool)
             if n > 1:
                 same = np.ones(n - 1, dtype=bool)
@@ -65,12 +134,14 @@ def _fold_partitions(key_count: int, interval_us: int, out: str):
             for s, e in zip(starts, ends):
                 gkey = tuple(groups.iloc[s])
                 t = times[s:e]
-                if state_group == gkey and state_last is not None:
-                    pos = int(np.searchsorted(t, state_last + interval_us, side="left"))
+                if state_group == gkey:
                     last = state_last
+                    pos = len(t) if last is None else int(np.searchsorted(t, last + interval_us, side="left"))
+                    if last is None:
+                        pos = int(np.searchsorted(t, entry[s], side="left"))
                 else:
-                    pos = 0
                     last = None
+                    pos = int(np.searchsorted(t, entry[s], side="left"))
                 while pos < len(t):
                     kept[s + pos] = True
                     last = int(t[pos])
@@ -88,6 +159,7 @@ def mark_cooldown(
     tiebreak: Sequence[str],
     interval_seconds: float,
     out: str = "kept",
+    chunk_seconds: float = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """Append boolean ``out``: whether each row is kept by the cooldown rule.
 
@@ -98,6 +170,7 @@ def mark_cooldown(
     interval_us = int(round(interval_seconds * 1_000_000))
     if interval_us <= 0:
         raise ValueError("the cooldown interval must be positive")
+    chunk_us = max(int(round(chunk_seconds * 1_000_000)), 2 * interval_us)
     order = [F.col(time), *[F.col(c) for c in tiebreak]]
     bucket = day_bucket(time)
     rows = with_previous(df, key, order, {"t": time}, bucket, out="__prev")
@@ -108,13 +181,27 @@ def mark_cooldown(
     )
     rows = rows.withColumn(RUN, F.col("__runs.r")).drop("__prev", "__runs")
     rows = rows.withColumn(TIME_US, F.unix_micros(F.col(time)))
+    rows = rows.withColumn(CHUNK, F.floor((F.col(TIME_US) - F.col(RUN)) / F.lit(chunk_us)).cast("long"))
+    key_cols = [f"__k{i}" for i in range(len(key))]
     for i, k in enumerate(key):
         rows = rows.withColumn(f"__k{i}", F.col(k))
-    group_cols = [f"__k{i}" for i in range(len(key))] + [RUN]
+    key_types = {f"__k{i}": df.schema[k].dataType.simpleString() for i, k in enumerate(key)}
+    key_ddl = "".join(f"{c} {key_types[c]}, " for c in key_cols)
+
+    times = rows.select(*key_cols, RUN, CHUNK, TIME_US)
+    summary = times.groupBy(*key_cols, RUN, CHUNK).applyInPandas(
+        _summarise(key_cols, interval_us, chunk_us),
+        f"{ENTRY} bigint, __exit bigint, {key_ddl}{RUN} bigint, {CHUNK} bigint",
+    )
+    entries = summary.groupBy(*key_cols, RUN).applyInPandas(
+        _walk(key_cols, interval_us), f"{CHUNK} bigint, {ENTRY} bigint, {key_ddl}{RUN} bigint"
+    )
+    rows = rows.join(entries, on=[*key_cols, RUN, CHUNK], how="inner")
+    group_cols = [*key_cols, RUN, CHUNK]
     sorted_rows = rows.repartition(*group_cols).sortWithinPartitions(*group_cols, TIME_US, *tiebreak)
     schema = T.StructType(sorted_rows.schema.fields + [T.StructField(out, T.BooleanType(), False)])
-    folded = sorted_rows.mapInPandas(_fold_partitions(len(key), interval_us, out), schema)
-    return folded.drop(RUN, TIME_US, *[f"__k{i}" for i in range(len(key))])
+    folded = sorted_rows.mapInPandas(_fold_partitions(group_cols, interval_us, out), schema)
+    return folded.drop(RUN, CHUNK, ENTRY, TIME_US, *key_cols)
 
 
 def cooldown_reference(times_us: Sequence[int], interval_us: int) -> list[bool]:

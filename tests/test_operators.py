@@ -282,3 +282,19 @@ def test_quarantine_reasons_in_order(spark):
         7: "type_mismatch",
         8: "unknown_key",
     }
+
+
+@pytest.mark.parametrize("chunk_minutes", [20, 45, 1440])
+def test_cooldown_exact_when_a_device_never_pauses(spark, chunk_minutes):
+    rnd = random.Random(chunk_minutes)
+    rows, t = [], T0
+    for i in range(3000):
+        # Dense, irregular sampling that never pauses for a whole interval.
+        t += dt.timedelta(seconds=rnd.choice([0, 1, 2, 7, 45, 130, 299]))
+        rows.append(("hot", t, f"{i:05d}"))
+    df = spark.createDataFrame(rows, "device string, t timestamp, id string")
+    out = mark_cooldown(df, ["device"], "t", ["id"], 300, chunk_seconds=chunk_minutes * 60)
+    got = {r.id: r.kept for r in out.collect()}
+    ordered = sorted((tt, i) for _, tt, i in rows)
+    ref = cooldown_reference([int(tt.timestamp() * 1e6) for tt, _ in ordered], 300_000_000)
+    assert [got[i] for _, i in ordered] == ref
