@@ -188,7 +188,11 @@ def mark_cooldown(
     key_types = {f"__k{i}": df.schema[k].dataType.simpleString() for i, k in enumerate(key)}
     key_ddl = "".join(f"{c} {key_types[c]}, " for c in key_cols)
 
-    times = rows.select(*key_cols, RUN, CHUNK, TIME_US)
+    # Only runs longer than one chunk need summaries; every other chunk's
+    # entry is its run's first row. The per-run span is a small aggregate.
+    spans = rows.groupBy(*key_cols, RUN).agg(F.max(CHUNK).alias("__last_chunk"))
+    long_runs = spans.where(F.col("__last_chunk") >= 1).select(*key_cols, RUN)
+    times = rows.join(long_runs, on=[*key_cols, RUN], how="left_semi").select(*key_cols, RUN, CHUNK, TIME_US)
     summary = times.groupBy(*key_cols, RUN, CHUNK).applyInPandas(
         _summarise(key_cols, interval_us, chunk_us),
         f"{ENTRY} bigint, __exit bigint, {key_ddl}{RUN} bigint, {CHUNK} bigint",
@@ -196,7 +200,8 @@ def mark_cooldown(
     entries = summary.groupBy(*key_cols, RUN).applyInPandas(
         _walk(key_cols, interval_us), f"{CHUNK} bigint, {ENTRY} bigint, {key_ddl}{RUN} bigint"
     )
-    rows = rows.join(entries, on=[*key_cols, RUN, CHUNK], how="inner")
+    rows = rows.join(entries, on=[*key_cols, RUN, CHUNK], how="left")
+    rows = rows.withColumn(ENTRY, F.coalesce(F.col(ENTRY), F.col(RUN)))
     group_cols = [*key_cols, RUN, CHUNK]
     sorted_rows = rows.repartition(*group_cols).sortWithinPartitions(*group_cols, TIME_US, *tiebreak)
     schema = T.StructType(sorted_rows.schema.fields + [T.StructField(out, T.BooleanType(), False)])
