@@ -113,7 +113,7 @@ def sender_for(endpoint: str) -> Callable[[str, str], int]:
     return http_sender(endpoint)
 
 
-def _push_partitions(endpoint, min_interval_s: float):
+def _push_partitions(endpoint, min_interval_s: float, id_prefix: str = ""):
     def push(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = endpoint if callable(endpoint) else sender_for(endpoint)
         last = None
@@ -125,7 +125,7 @@ def _push_partitions(endpoint, min_interval_s: float):
                     if wait > 0:
                         time.sleep(wait)
                 device = rec["deviceId"]
-                batch_id = f"{'' if device is None else device}/{int(rec['batch_no'])}"
+                batch_id = f"{id_prefix}{'' if device is None else device}/{int(rec['batch_no'])}"
                 status, error = None, None
                 try:
                     status = send(batch_id, rec["payload"])
@@ -154,6 +154,7 @@ def push_batches(
     endpoint: str | Callable[[str, str], int],
     senders: int | None = None,
     min_interval_s: float = 1.0,
+    id_prefix: str = "",
 ) -> DataFrame:
     """Post each batch's payload; one outcome row per batch.
 
@@ -166,7 +167,7 @@ def push_batches(
     if senders is None:
         senders = int(batches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frame = frame.repartition(senders, "deviceId", "batch_no")
-    return frame.mapInPandas(_push_partitions(endpoint, min_interval_s), OUTCOME_DDL)
+    return frame.mapInPandas(_push_partitions(endpoint, min_interval_s, id_prefix), OUTCOME_DDL)
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -365,3 +366,33 @@ def track_replay_publish(
     if target.folder:
         return messages_per_topic(read_message_folder(spark, target.folder))
     return spark.createDataFrame([], "topic string, messages bigint")
+
+
+def start_stream_push(
+    vehicle_rows: DataFrame,
+    endpoint: str | Callable[[str, str], int],
+    checkpoint: str,
+    outcomes: str,
+    batch_size: int = BATCH_SIZE,
+    min_interval_s: float = 1.0,
+    senders: int | None = None,
+):
+    """Push a stream of landed vehicle rows to the dashboard, micro-batch by micro-batch.
+
+    Each micro-batch is flattened and cut into ordered batches per device;
+    batch ids carry the micro-batch id, so a retried micro-batch posts the
+    same ids again rather than new ones. Outcome rows are appended under
+    ``outcomes``.
+    """
+
+    def push(batch: DataFrame, batch_id: int) -> None:
+        cut = cut_batches(flatten_location(batch), batch_size)
+        sent = push_batches(cut, endpoint, senders=senders, min_interval_s=min_interval_s, id_prefix=f"{batch_id}:")
+        sent.withColumn("micro_batch", F.lit(batch_id)).write.mode("append").parquet(outcomes)
+
+    return (
+        vehicle_rows.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(push)
+        .trigger(availableNow=True)
+        .start()
+    )

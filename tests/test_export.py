@@ -88,3 +88,23 @@ def test_republished_feeds_decode_back_to_the_rows(spark):
                 extra = [loc.getField("latitude"), loc.getField("longitude")]
             return [tuple(r) for r in df.select(*plain, *extra).collect()]
         assert_same_rows(shape(back), shape(original), f"republish {feed}")
+
+
+def test_stream_push_posts_every_batch(spark):
+    import os
+    import tempfile
+
+    from fleetlake.plans.export import start_stream_push
+
+    root = tempfile.mkdtemp(prefix="push-")
+    src = os.path.join(root, "src")
+    cols = "id string, deviceId string, timestamp timestamp, location string, speed double, direction string, make string, model string, year int, fuelType string"
+    for n, part in enumerate((range(0, 12), range(12, 25))):
+        rows = [(f"id-{i:02d}", "veh-a", T0 + dt.timedelta(seconds=i), '{"latitude":36.7,"longitude":-4.4}', 1.0, None, "A", "B", 2020, "Petrol") for i in part]
+        spark.createDataFrame(rows, cols).coalesce(1).write.parquet(os.path.join(src, f"p{n}"))
+    stream = spark.readStream.schema(cols).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
+    q = start_stream_push(stream, "file://" + os.path.join(root, "delivered"), os.path.join(root, "ck"), os.path.join(root, "out"), min_interval_s=0.0)
+    q.awaitTermination()
+    outcomes = spark.read.parquet(os.path.join(root, "out")).collect()
+    assert sorted(r.batch_id for r in outcomes) == ["0:veh-a/0", "0:veh-a/1", "1:veh-a/0", "1:veh-a/1"]
+    assert all(r.ok for r in outcomes) and len(os.listdir(os.path.join(root, "delivered"))) == 4
