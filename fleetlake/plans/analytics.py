@@ -179,9 +179,21 @@ def position_grid_heatmap(spark: SparkSession, folder: str, cells_per_degree: in
 
 
 def camera_sightings_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly sightings and distinct devices per traffic camera (distinct rows)."""
+    """Hourly sightings and distinct devices per traffic camera (exact repeats counted once).
+
+    Snapshots can be long base64 text; rows are de-duplicated on a digest of
+    the snapshot instead of shuffling the text itself.
+    """
     rows = decoded_feed(spark, folder, "traffic").where(F.col("cameraId").isNotNull() & F.col("timestamp").isNotNull())
-    rows = rows.distinct()
+    rows = rows.select(
+        "id",
+        "deviceId",
+        "cameraId",
+        "location",
+        "timestamp",
+        F.unhex(F.sha2(F.col("snapshot"), 256)).alias("__snap"),
+        F.length("snapshot").alias("__snap_len"),
+    ).distinct()
     return rows.groupBy("cameraId", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("sightings"), F.countDistinct("deviceId").alias("devices")
     )

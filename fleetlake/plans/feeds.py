@@ -48,12 +48,16 @@ def wide_weather_feed_decode(spark: SparkSession, folder: str) -> DataFrame:
 def message_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per group of byte-equal (topic, key, value) messages: the first delivered copy.
 
+    Values are compared through their SHA-256 digest and length, so the
+    shuffle moves 40 bytes per message instead of the payload (equal bytes
+    always match; distinct payloads collide with probability about 2^-256).
     The grouping is a hash aggregation with map-side partial aggregation; a
     message sent a million times still reduces to one partial row per task.
     """
     log = message_log(spark, folder).where(F.col("value").isNotNull())
     first = F.min(F.struct("partition", "offset"))
-    groups = log.groupBy("topic", F.sha2(F.col("value"), 256).alias("__h"), "key", "value").agg(
+    digest = F.unhex(F.sha2(F.col("value"), 256))
+    groups = log.groupBy("topic", "key", digest.alias("__h"), F.length("value").alias("__n")).agg(
         first.alias("__first"), F.count(F.lit(1)).cast("int").alias("copies")
     )
     return groups.select(
