@@ -270,7 +270,7 @@ def speed_by_weather(spark: SparkSession, folder: str) -> DataFrame:
 @F.pandas_udf(T.StringType())
 def shortest_decimal(x: pd.Series) -> pd.Series:
     """The shortest decimal text that reads back as the same double (positional notation)."""
-    return x.map(lambda v: None if pd.isna(v) else np.format_float_positional(v, unique=True, trim="0"))
+    return x.map(lambda v: None if pd.isna(v) else np.format_float_positional(v, unique=True, trim="-"))
 
 
 def lookup_requests(
