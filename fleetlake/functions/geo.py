@@ -20,7 +20,6 @@ last iterate.
 
 from __future__ import annotations
 
-import math
 from typing import Union
 
 import numpy as np

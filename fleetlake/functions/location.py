@@ -40,7 +40,5 @@ def pack_location(latitude: Column | str = "latitude", longitude: Column | str =
 
 
 def location_object(text: Column) -> Column:
-    """Location text as a struct for JSON output, null when it holds no coordinates."""
-    parsed = parse_location(text)
-    has_any = parsed.getField("latitude").isNotNull() | parsed.getField("longitude").isNotNull()
-    return F.when(text.isNotNull() & has_any, parsed)
+    """Location text as a struct for JSON output: null when null or not a JSON object."""
+    return F.when(F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False)), parse_location(text))

@@ -233,7 +233,8 @@ def vehicle_gps_consistency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _strip(c):
+def strip_whitespace(c):
+    """Text without leading and trailing white space."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
@@ -249,7 +250,7 @@ def device_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
     return prof.select(
         "deviceId",
-        _strip(F.col("l.make")).alias("make"),
+        strip_whitespace(F.col("l.make")).alias("make"),
         F.col("l.model").alias("model"),
         F.col("l.year").alias("year"),
         F.col("l.fuelType").alias("fuelType"),
@@ -262,14 +263,15 @@ def device_profile(spark: SparkSession, folder: str) -> DataFrame:
 # --- incidents ---------------------------------------------------------------
 
 
-def _status_rank(status):
+def status_rank(status):
+    """Resolved beats Active when two reports of an incident share a time."""
     return F.when(status == "Resolved", 2).when(status == "Active", 1).otherwise(0)
 
 
 def incident_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Emergency rows that report a real incident (type not empty and not 'none')."""
     em = decoded_feed(spark, folder, "emergency")
-    t = F.lower(_strip(F.col("type")))
+    t = F.lower(strip_whitespace(F.col("type")))
     em = em.where(
         F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull() & ~F.coalesce(t.isin("", "none"), F.lit(True))
     )
@@ -285,7 +287,7 @@ def incident_state(messages: DataFrame) -> DataFrame:
     Active, then the smallest id wins. ``updates`` counts distinct ids.
     """
     order_key = F.struct(
-        (-F.unix_micros("timestamp")).alias("t"), (-_status_rank(F.col("status"))).alias("s"), F.col("id").alias("i")
+        (-F.unix_micros("timestamp")).alias("t"), (-status_rank(F.col("status"))).alias("s"), F.col("id").alias("i")
     )
     latest = F.min_by(F.struct("type", "status", "deviceId", "location"), order_key)
     agg = messages.groupBy("incidentId").agg(
@@ -294,7 +296,7 @@ def incident_state(messages: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_update"),
         F.countDistinct("id").alias("updates"),
     )
-    t = _strip(F.col("l.type"))
+    t = strip_whitespace(F.col("l.type"))
     loc = parse_location(F.col("l.location"))
     return agg.select(
         "incidentId",

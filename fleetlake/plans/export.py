@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.encode import encode_rows, json_object, time_text
-from fleetlake.functions.location import flatten_location, pack_location, parse_location
-from fleetlake.operators.decode import decoded_struct, is_json_object
+from fleetlake.functions.location import flatten_location, location_object, pack_location
+from fleetlake.operators.decode import decoded_struct
 from fleetlake.operators.ordered import day_bucket, running_count
 from fleetlake.plans.tracks import fence_points, suspension_records
 from fleetlake.functions.geo import FENCE_CENTRE, FENCE_RADIUS_KM, geodesic_km
@@ -215,11 +215,6 @@ def dashboard_export(
 # --- topic messages ----------------------------------------------------------
 
 
-def location_object(text):
-    """Location text as a JSON-ready object: null when null or not a JSON object."""
-    return F.when(is_json_object(text), parse_location(text))
-
-
 def vehicle_messages(vehicles: DataFrame, topic: str = "vehicle_data") -> DataFrame:
     """Vehicle rows (with an id) as keyed JSON messages, nulls and microseconds kept."""
     rows = vehicles.where(F.col("id").isNotNull())

@@ -7,7 +7,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from fleetlake.operators.cooldown import cooldown_reference
 from fleetlake.schemas import MESSAGE_LOG_DDL
