@@ -52,9 +52,14 @@ def _distinct_lookups(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["deviceId", "timestamp"])
 
 
-def parse_weather(responses: DataFrame) -> DataFrame:
-    """Weather readings from logged responses: ok, temperature, condition, wind, humidity."""
-    rows = _distinct_lookups(responses).withColumn("__v", F.try_parse_json("body"))
+def parse_weather(responses: DataFrame, distinct: bool = True) -> DataFrame:
+    """Weather readings from logged responses: ok, temperature, condition, wind, humidity.
+
+    ``distinct=False`` skips collapsing rows logged twice (they are equal), as
+    streams do: a repeated reading cannot change a last-good value, and
+    de-duplicating a stream without a watermark would keep every key forever.
+    """
+    rows = (_distinct_lookups(responses) if distinct else responses).withColumn("__v", F.try_parse_json("body"))
     v = F.col("__v")
     temp, cond = _variant_at(v, "$.main.temp"), _variant_at(v, "$.weather[0].main")
     wind, hum = _variant_at(v, "$.wind.speed"), _variant_at(v, "$.main.humidity")
@@ -79,9 +84,9 @@ def parse_weather(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_air(responses: DataFrame) -> DataFrame:
+def parse_air(responses: DataFrame, distinct: bool = True) -> DataFrame:
     """Air-quality readings: ok when status 200 and a non-empty list with a whole aqi first."""
-    rows = _distinct_lookups(responses).withColumn("__v", F.try_parse_json("body"))
+    rows = (_distinct_lookups(responses) if distinct else responses).withColumn("__v", F.try_parse_json("body"))
     v = F.col("__v")
     aqi = _variant_at(v, "$.list[0].main.aqi")
     is_list = F.coalesce(F.schema_of_variant(_variant_at(v, "$.list")).startswith("ARRAY"), F.lit(False))
