@@ -204,7 +204,9 @@ def dashboard_export(
     Returns the batches; delivery outcomes are written beside them.
     """
     root = job_folder(spark, "dashboard_export")
-    table = register_landed_table(spark, "vehicle_data", posixpath.join(folder, "vehicle_data.parquet"), schema)
+    # A schema per run, so runs over different folders never read each other's table.
+    run_schema = f"{schema}_{posixpath.basename(root.rstrip('/'))}"
+    table = register_landed_table(spark, "vehicle_data", posixpath.join(folder, "vehicle_data.parquet"), run_schema)
     rows = flatten_location(spark.table(table))
     batches = _materialise(cut_batches(rows), posixpath.join(root, "batches"))
     target = endpoint or "file://" + posixpath.join(root, "delivered").replace("file:", "")
@@ -336,7 +338,7 @@ def track_replay_publish(
     failures_topic: str = "failures_data",
     target: MessageTarget | None = None,
 ) -> DataFrame:
-    """The producer re-aimed at a fleet, as one job: corpus -> enrichment and suspensions -> topics.
+    """Replay the uploaded tracks for the whole fleet as one job: corpus -> enrichment and suspensions -> topics.
 
     The corpus is parsed once and materialised (lineage cut) so both branches
     reuse it. Malformed files give no points; failed lookups give no readings.
