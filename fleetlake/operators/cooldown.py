@@ -192,7 +192,9 @@ def mark_cooldown(
     # entry is its run's first row. The per-run span is a small aggregate.
     spans = rows.groupBy(*key_cols, RUN).agg(F.max(CHUNK).alias("__last_chunk"))
     long_runs = spans.where(F.col("__last_chunk") >= 1).select(*key_cols, RUN)
-    times = rows.join(long_runs, on=[*key_cols, RUN], how="left_semi").select(*key_cols, RUN, CHUNK, TIME_US)
+    # Summaries need distinct times only; collapsing copies first (map-side)
+    # keeps a chunk's group small however many copies of a row exist.
+    times = rows.join(long_runs, on=[*key_cols, RUN], how="left_semi").select(*key_cols, RUN, CHUNK, TIME_US).distinct()
     summary = times.groupBy(*key_cols, RUN, CHUNK).applyInPandas(
         _summarise(key_cols, interval_us, chunk_us),
         f"{ENTRY} bigint, __exit bigint, {key_ddl}{RUN} bigint, {CHUNK} bigint",

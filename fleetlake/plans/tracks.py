@@ -136,9 +136,14 @@ def _device_points(df: DataFrame) -> DataFrame:
 
 
 def _first_per_device_time(df: DataFrame) -> DataFrame:
-    """Keep the first point (by document position) of each (device, time)."""
-    w = Window.partitionBy("device", "time").orderBy(*DEVICE_TIEBREAK)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    """Keep the first point (by document position) of each (device, time).
+
+    An aggregate rather than a window: copies of a file collapse map-side, so
+    a point uploaded under many names never gathers in one task.
+    """
+    others = [c for c in df.columns if c not in ("device", "time")]
+    first = F.min_by(F.struct(*others), F.struct(*DEVICE_TIEBREAK))
+    return df.groupBy("device", "time").agg(first.alias("__p")).select("device", "time", *[F.col(f"__p.{c}").alias(c) for c in others]).select(*df.columns)
 
 
 def fence_visits(spark: SparkSession, folder: str) -> DataFrame:
