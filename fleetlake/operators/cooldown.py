@@ -22,6 +22,10 @@ Plan, exact and parallel even for a device that never pauses:
    chunk fixes the entry of the next. This step sees candidates, not rows.
 4. Fold every chunk in parallel from its entry, in an Arrow-batched pass over
    sorted partitions; state (the last kept time) carries across batches.
+
+All four steps run on each key's distinct times, so copies of a row cost
+nothing there; rows are marked at the end by joining back the first row
+(by tie-break) at each kept time.
 """
 
 from __future__ import annotations
@@ -34,7 +38,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.operators.ordered import day_bucket, with_last_non_null, with_previous
+from fleetlake.operators.ordered import with_last_non_null, with_previous
+from fleetlake.session import reuse
 
 RUN = "__run"
 CHUNK = "__chunk"
@@ -165,50 +170,69 @@ def mark_cooldown(
 
     Rows are ordered per key by ``(time, *tiebreak)``; ``time`` and the key
     must be non-null (filter before calling). Two rows at the same time: only
-    the first can be kept. ``interval_seconds`` must be positive.
+    the first can be kept (exact copies: exactly one). ``interval_seconds``
+    must be positive.
+
+    The recurrence only depends on each key's distinct times, so runs,
+    chunks and folds work on distinct times; the first row (by tie-break) at
+    each kept time is then marked by a join. Copies of a row therefore never
+    flow through one Python task. The input is computed once (checkpointed)
+    so its row ids are stable between the two uses.
     """
     interval_us = int(round(interval_seconds * 1_000_000))
     if interval_us <= 0:
         raise ValueError("the cooldown interval must be positive")
     chunk_us = max(int(round(chunk_seconds * 1_000_000)), 2 * interval_us)
-    order = [F.col(time), *[F.col(c) for c in tiebreak]]
-    bucket = day_bucket(time)
-    rows = with_previous(df, key, order, {"t": time}, bucket, out="__prev")
-    gap_us = F.unix_micros(F.col(time)) - F.unix_micros(F.col("__prev.t"))
-    starts_run = F.col("__prev").isNull() | (gap_us >= F.lit(interval_us))
-    rows = with_last_non_null(
-        rows, key, order, {"__runs": F.when(starts_run, F.struct(F.unix_micros(F.col(time)).alias("r")))}, bucket
-    )
-    rows = rows.withColumn(RUN, F.col("__runs.r")).drop("__prev", "__runs")
-    rows = rows.withColumn(TIME_US, F.unix_micros(F.col(time)))
-    rows = rows.withColumn(CHUNK, F.floor((F.col(TIME_US) - F.col(RUN)) / F.lit(chunk_us)).cast("long"))
     key_cols = [f"__k{i}" for i in range(len(key))]
-    for i, k in enumerate(key):
-        rows = rows.withColumn(f"__k{i}", F.col(k))
+    rows = df.withColumns({**{f"__k{i}": F.col(k) for i, k in enumerate(key)}, TIME_US: F.unix_micros(F.col(time))})
+    rows = reuse(rows.withColumn("__rid", F.monotonically_increasing_id()))
+
+    # Distinct times per key (copies collapse map-side), split into runs and chunks.
+    times = rows.select(*key_cols, TIME_US).distinct()
+    t_order = [F.col(TIME_US)]
+    bucket = F.floor(F.col(TIME_US) / F.lit(86_400_000_000)).cast("long")
+    times = with_previous(times, key_cols, t_order, {"t": TIME_US}, bucket, out="__prev")
+    starts_run = F.col("__prev").isNull() | (F.col(TIME_US) - F.col("__prev.t") >= F.lit(interval_us))
+    times = with_last_non_null(times, key_cols, t_order, {"__runs": F.when(starts_run, F.struct(F.col(TIME_US).alias("r")))}, bucket)
+    times = times.withColumn(RUN, F.col("__runs.r")).drop("__prev", "__runs")
+    times = times.withColumn(CHUNK, F.floor((F.col(TIME_US) - F.col(RUN)) / F.lit(chunk_us)).cast("long"))
     key_types = {f"__k{i}": df.schema[k].dataType.simpleString() for i, k in enumerate(key)}
     key_ddl = "".join(f"{c} {key_types[c]}, " for c in key_cols)
 
-    # Only runs longer than one chunk need summaries; every other chunk's
-    # entry is its run's first row. The per-run span is a small aggregate.
-    spans = rows.groupBy(*key_cols, RUN).agg(F.max(CHUNK).alias("__last_chunk"))
+    # Entries of chunks after the first, for runs longer than one chunk.
+    spans = times.groupBy(*key_cols, RUN).agg(F.max(CHUNK).alias("__last_chunk"))
     long_runs = spans.where(F.col("__last_chunk") >= 1).select(*key_cols, RUN)
-    # Summaries need distinct times only; collapsing copies first (map-side)
-    # keeps a chunk's group small however many copies of a row exist.
-    times = rows.join(long_runs, on=[*key_cols, RUN], how="left_semi").select(*key_cols, RUN, CHUNK, TIME_US).distinct()
-    summary = times.groupBy(*key_cols, RUN, CHUNK).applyInPandas(
+    long_times = times.join(long_runs, on=[*key_cols, RUN], how="left_semi")
+    summary = long_times.groupBy(*key_cols, RUN, CHUNK).applyInPandas(
         _summarise(key_cols, interval_us, chunk_us),
         f"{ENTRY} bigint, __exit bigint, {key_ddl}{RUN} bigint, {CHUNK} bigint",
     )
     entries = summary.groupBy(*key_cols, RUN).applyInPandas(
         _walk(key_cols, interval_us), f"{CHUNK} bigint, {ENTRY} bigint, {key_ddl}{RUN} bigint"
     )
-    rows = rows.join(entries, on=[*key_cols, RUN, CHUNK], how="left")
-    rows = rows.withColumn(ENTRY, F.coalesce(F.col(ENTRY), F.col(RUN)))
+    times = times.join(entries, on=[*key_cols, RUN, CHUNK], how="left")
+    times = times.withColumn(ENTRY, F.coalesce(F.col(ENTRY), F.col(RUN)))
+
+    # Fold each chunk's distinct times from its entry: the kept times.
     group_cols = [*key_cols, RUN, CHUNK]
-    sorted_rows = rows.repartition(*group_cols).sortWithinPartitions(*group_cols, TIME_US, *tiebreak)
-    schema = T.StructType(sorted_rows.schema.fields + [T.StructField(out, T.BooleanType(), False)])
-    folded = sorted_rows.mapInPandas(_fold_partitions(group_cols, interval_us, out), schema)
-    return folded.drop(RUN, CHUNK, ENTRY, TIME_US, *key_cols)
+    sorted_times = times.repartition(*group_cols).sortWithinPartitions(*group_cols, TIME_US)
+    schema = T.StructType(sorted_times.schema.fields + [T.StructField("__kept", T.BooleanType(), False)])
+    kept_times = (
+        sorted_times.mapInPandas(_fold_partitions(group_cols, interval_us, "__kept"), schema)
+        .where(F.col("__kept"))
+        .select(*key_cols, TIME_US)
+    )
+
+    # The first row (by tie-break, then row id) at each kept time is kept.
+    order_key = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(tiebreak)], F.col("__rid").alias("rid"))
+    firsts = (
+        rows.join(kept_times, on=[*key_cols, TIME_US], how="left_semi")
+        .groupBy(*key_cols, TIME_US)
+        .agg(F.min(order_key).getField("rid").alias("__kept_rid"))
+    )
+    marked = rows.join(firsts, on=[*key_cols, TIME_US], how="left")
+    marked = marked.withColumn(out, F.coalesce(F.col("__rid") == F.col("__kept_rid"), F.lit(False)))
+    return marked.drop(TIME_US, "__rid", "__kept_rid", *key_cols)
 
 
 def cooldown_reference(times_us: Sequence[int], interval_us: int) -> list[bool]:

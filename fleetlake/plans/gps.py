@@ -30,7 +30,7 @@ def _timed_gps(spark: SparkSession, folder: str) -> DataFrame:
 
 def gps_refresh_points(spark: SparkSession, folder: str, interval_seconds: float = 600) -> DataFrame:
     """Weather-refresh points of the GPS feed: per device the first point, then each an interval after the last kept."""
-    pts = reuse(_timed_gps(spark, folder).select("deviceId", "timestamp", "id", "latitude", "longitude"))
+    pts = _timed_gps(spark, folder).select("deviceId", "timestamp", "id", "latitude", "longitude")
     kept = mark_cooldown(pts, ["deviceId"], "timestamp", ["id"], interval_seconds, out="kept")
     return kept.where(F.col("kept")).select("deviceId", "timestamp", "id", "latitude", "longitude")
 

@@ -298,3 +298,11 @@ def test_cooldown_exact_when_a_device_never_pauses(spark, chunk_minutes):
     ordered = sorted((tt, i) for _, tt, i in rows)
     ref = cooldown_reference([int(tt.timestamp() * 1e6) for tt, _ in ordered], 300_000_000)
     assert [got[i] for _, i in ordered] == ref
+
+
+def test_cooldown_keeps_exactly_one_of_exact_copies(spark):
+    rows = [("d", T0, "x")] * 50 + [("d", T0 + dt.timedelta(minutes=1), "y")] * 5 + [("d", T0 + dt.timedelta(minutes=11), "z")] * 7
+    df = spark.createDataFrame(rows, "device string, t timestamp, id string").repartition(4)
+    got = mark_cooldown(df, ["device"], "t", ["id"], 600).collect()
+    assert len(got) == 62
+    assert sorted(r.id for r in got if r.kept) == ["x", "z"]
