@@ -80,3 +80,19 @@ def gps_weather_enriched(spark: SparkSession, folder: str) -> DataFrame:
         "humidity",
         "airQualityIndex",
     )
+
+
+def gps_suspensions(
+    spark: SparkSession,
+    folder: str,
+    interval_seconds: float = 300,
+    centre: tuple[float, float] = FENCE_CENTRE,
+    radius_km: float = FENCE_RADIUS_KM,
+) -> DataFrame:
+    """Geofence firings over the whole GPS feed: inside points, at most one per device per interval."""
+    pts = _timed_gps(spark, folder).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    pts = pts.withColumn("distance_km", geodesic_km("latitude", "longitude", centre[0], centre[1]))
+    inside = pts.where(F.col("distance_km") <= F.lit(float(radius_km)))
+    inside = inside.select("deviceId", "timestamp", "id", "latitude", "longitude", "distance_km")
+    kept = mark_cooldown(inside, ["deviceId"], "timestamp", ["id"], interval_seconds, out="fired")
+    return kept.where(F.col("fired")).select("deviceId", "timestamp", "id", "latitude", "longitude", "distance_km")
