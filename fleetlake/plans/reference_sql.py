@@ -393,6 +393,17 @@ FROM p ASOF JOIN w ON p.deviceId = w.deviceId AND p."timestamp" >= w."timestamp"
        ASOF JOIN a ON p.deviceId = a.deviceId AND p."timestamp" >= a."timestamp"
 """
 
+TABLE_REGISTRATION_SQL = """
+SELECT topic AS table_name, count(*) AS row_count FROM feed_messages
+WHERE topic IN ('vehicle_data', 'gps_data', 'traffic_data', 'weather_data', 'emergency_data')
+GROUP BY topic
+"""
+
+LANDED_COMPACTION_SQL = """
+SELECT id, deviceId, timezone('UTC', "timestamp") AS "timestamp", location, speed, direction, make, model, year, fuelType
+FROM vehicle_data
+"""
+
 # Query name -> statement, for the jobs that have one.
 REFERENCE_SQL = {
     "vehicle_dashboard": VEHICLE_DASHBOARD_SQL,
@@ -408,6 +419,8 @@ REFERENCE_SQL = {
     "vehicle_landing_by_date": VEHICLE_LANDING_BY_DATE_SQL,
     "ingest_restart_recovery": VEHICLE_FEED_INGEST_SQL,
     "multi_feed_ingest": MULTI_FEED_INGEST_SQL,
+    "table_registration": TABLE_REGISTRATION_SQL,
+    "landed_compaction": LANDED_COMPACTION_SQL,
     "stream_deduplicated_ingest": STREAM_DEDUPLICATED_INGEST_SQL,
     "message_dedup": MESSAGE_DEDUP_SQL,
     "late_row_audit": LATE_ROW_AUDIT_SQL,
