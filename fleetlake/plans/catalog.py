@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +49,7 @@ def table_registration(
     root = job_folder(spark, "table_registration")
     landed = land_live_feeds(spark, table_path(folder, "feed_messages"), root, topics)
     # A schema per run keeps repeated runs over fresh folders apart.
-    name = f"{schema}_{posixpath.basename(posixpath.dirname(root + '/'))}"
-    return register_folders(spark, landed, name)
+    return register_folders(spark, landed, f"{schema}_{posixpath.basename(root.rstrip('/'))}")
 
 
 def _bytes_under(spark: SparkSession, path: str) -> int:
@@ -70,7 +70,7 @@ def compact_table(spark: SparkSession, table: str, target_file_bytes: int = TARG
     files = max(1, math.ceil(_bytes_under(spark, location) / float(target_file_bytes)))
     df = spark.table(table)
     if out is None:
-        out = posixpath.join(posixpath.dirname(location.rstrip("/")), f"compacted-{job_folder(spark, 'c').split('/')[-1]}")
+        out = posixpath.join(posixpath.dirname(location.rstrip("/")), f"compacted-{uuid.uuid4().hex}")
     df.coalesce(files).write.mode("error").parquet(out)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{out}'")
     spark.catalog.refreshTable(table)
@@ -80,7 +80,7 @@ def compact_table(spark: SparkSession, table: str, target_file_bytes: int = TARG
 def landed_compaction(spark: SparkSession, folder: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the landed vehicle table into fewer, larger files and read it back through the catalog."""
     root = job_folder(spark, "landed_compaction")
-    schema = "landed_" + posixpath.basename(posixpath.dirname(root + "/"))
+    schema = "landed_" + posixpath.basename(root.rstrip("/"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
     spark.catalog.createTable(f"{schema}.vehicle_data", path=table_path(folder, "vehicle_data"), source="parquet")
     table = f"`{schema}`.`vehicle_data`"
