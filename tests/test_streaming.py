@@ -99,3 +99,37 @@ def test_ingest_restart_lands_each_message_once(spark):
     supervise([second])
     ids = [r.id for r in spark.read.parquet(out).collect()]
     assert 0 < landed_before <= 40 and sorted(ids) == sorted(f"g{i:04d}" for i in range(40))
+
+
+def test_stateful_restart_resumes_state(spark):
+    # Minutes per file, in event-time order, so no row is late.
+    files = [[1, 7], [11, 15], [20, 21, 33], [45]]
+    msgs, i = [], 0
+    for f in files:
+        part = []
+        for m in f:
+            part.append(gps_message(i, "a", m))
+            i += 1
+        msgs.append(part)
+    msgs.append([END])
+    folder = write_log(spark, msgs)
+
+    def query(root, available_now=True):
+        gps = stateful.gps_stream(message_stream(spark, os.path.join(folder, "*"), max_files_per_trigger=1))
+        return start_parquet(
+            stateful.refresh_point_stream(gps), os.path.join(root, "out"), os.path.join(root, "ck"),
+            available_now=available_now, processing_time=None if available_now else "2 seconds",
+        )
+
+    whole = tempfile.mkdtemp(prefix="whole-")
+    supervise([query(whole)])
+    expected = sorted(r.timestamp.minute for r in spark.read.parquet(os.path.join(whole, "out")).where("deviceId = 'a'").collect())
+
+    split = tempfile.mkdtemp(prefix="split-")
+    first = query(split, available_now=False)
+    while first.lastProgress is None or first.lastProgress.get("numInputRows", 0) == 0 or first.status["isTriggerActive"]:
+        first.awaitTermination(0.1)
+    first.stop()
+    supervise([query(split)])
+    got = sorted(r.timestamp.minute for r in spark.read.parquet(os.path.join(split, "out")).where("deviceId = 'a'").collect())
+    assert expected == [1, 11, 21, 33, 45] and got == expected
