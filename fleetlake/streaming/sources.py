@@ -6,21 +6,19 @@ timestamp, timestampType), so everything downstream is source-agnostic.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.schemas import MESSAGE_LOG_DDL
-from fleetlake.session import configure
+from fleetlake.session import configure, is_folder
 
 
-def file_source_path(path: str) -> str:
+def file_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a glob.
 
     The file source lists a folder (or a glob); a one-file dataset is turned
     into a glob that matches exactly that file.
     """
-    if os.path.isdir(path) or path.endswith("/") or any(ch in path for ch in "*?[{"):
+    if path.endswith("/") or any(ch in path for ch in "*?[{") or is_folder(spark, path):
         return path
     return f"{path[:-1]}[{path[-1]}]"
 
@@ -33,7 +31,7 @@ def parquet_stream(
     reader = spark.readStream.schema(ddl)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(file_source_path(path))
+    return reader.parquet(file_source_path(spark, path))
 
 
 def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
