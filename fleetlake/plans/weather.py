@@ -349,15 +349,21 @@ def _fetch_partitions(fetcher, min_interval_s: float):
     return run
 
 
-def fetch_lookups(requests: DataFrame, fetcher, out: str, min_interval_s: float = 0.0) -> DataFrame:
+def fetch_lookups(
+    requests: DataFrame, fetcher, out: str, min_interval_s: float = 0.0, senders: int | None = None
+) -> DataFrame:
     """Fetch every lookup request and store status and body per request under ``out``.
 
     ``requests`` has device, time, kind and url (as ``lookup_requests``
     builds them); ``fetcher(url) -> (status, body)`` adds the access key
-    itself, so the key never becomes a column. Responses are written once and
-    read back, so a recomputed partition never repeats a request; failed
-    lookups are stored like any other response.
+    itself, so the key never becomes a column. Each of the ``senders``
+    partitions fetches sequentially, ``min_interval_s`` apart, which bounds
+    the request rate. Responses are written once and read back, so a
+    recomputed partition never repeats a request; failed lookups are stored
+    like any other response.
     """
+    if senders:
+        requests = requests.repartition(senders, "device", "time")
     fetched = requests.mapInPandas(_fetch_partitions(fetcher, min_interval_s), RESPONSE_DDL)
     fetched.write.mode("error").parquet(out)
     return requests.sparkSession.read.parquet(out)
