@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.location import parse_location
 from fleetlake.operators.decode import decode_values
-from fleetlake.plans.export import cut_batches, push_batches, republish_messages, vehicle_messages
+from fleetlake.plans.export import cut_batches, export_batches, push_batches, republish_messages, vehicle_messages
 from fleetlake.plans.feeds import decoded_feed
 from fleetlake.schemas import FEEDS
 from fleetlake.sources.tables import message_log, vehicle_table
 from tests.conftest import assert_same_rows, sample
+from tests.test_reference_sql import run_reference
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -108,3 +109,34 @@ def test_stream_push_posts_every_batch(spark):
     outcomes = spark.read.parquet(os.path.join(root, "out")).collect()
     assert sorted(r.batch_id for r in outcomes) == ["0:veh-a/0", "0:veh-a/1", "1:veh-a/0", "1:veh-a/1"]
     assert all(r.ok for r in outcomes) and len(os.listdir(os.path.join(root, "delivered"))) == 4
+
+
+BATCH_MEMBERS_SQL = """
+WITH v AS (
+  SELECT id, deviceId, timezone('UTC', "timestamp") AS ts, speed, direction, make, model, year, fuelType,
+         CASE WHEN json_valid(location) THEN CASE WHEN json_type(location) = 'OBJECT'
+              AND json_type(location, '$.latitude') IN ('DOUBLE','BIGINT','UBIGINT') THEN json_extract(location, '$.latitude')::DOUBLE END END AS lat,
+         CASE WHEN json_valid(location) THEN CASE WHEN json_type(location) = 'OBJECT'
+              AND json_type(location, '$.longitude') IN ('DOUBLE','BIGINT','UBIGINT') THEN json_extract(location, '$.longitude')::DOUBLE END END AS lon
+  FROM vehicle_data
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY deviceId ORDER BY ts NULLS FIRST, id NULLS FIRST, speed NULLS FIRST,
+         direction NULLS FIRST, make NULLS FIRST, model NULLS FIRST, year NULLS FIRST, fuelType NULLS FIRST,
+         lat NULLS FIRST, lon NULLS FIRST) AS rn
+  FROM v
+)
+SELECT deviceId, ((rn - 1) // 10)::INTEGER AS batch_no, count(*)::INTEGER AS rows,
+       list(coalesce(id, '') ORDER BY rn) AS ids
+FROM n GROUP BY ALL
+"""
+
+
+def test_batch_membership_matches_sql(spark):
+    folder = sample("odd")
+    got = [
+        (r.deviceId, r.batch_no, r.rows, [o["id"] or "" for o in json.loads(r.payload)])
+        for r in export_batches(spark, folder).collect()
+    ]
+    expected = run_reference(folder, BATCH_MEMBERS_SQL, ["deviceId", "batch_no", "rows", "ids"])
+    key = lambda t: (t[0] or "", t[1])
+    assert sorted(got, key=key) == sorted(((d, b, n, list(i)) for d, b, n, i in expected), key=key)
