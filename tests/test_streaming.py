@@ -7,12 +7,15 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 
 from fleetlake.operators.cooldown import cooldown_reference
+from fleetlake.plans.feeds import decoded_feed
 from fleetlake.schemas import MESSAGE_LOG_DDL
 from fleetlake.streaming import stateful
-from fleetlake.streaming.ingest import land_feed, start_parquet, supervise
+from fleetlake.streaming.ingest import land_feed, start_parquet, supervise, vehicle_landing_by_date
 from fleetlake.streaming.sources import message_stream
+from tests.conftest import sample
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
 IN, OUT = (36.7083, -4.4652), (36.7500, -4.4652)
@@ -133,3 +136,14 @@ def test_stateful_restart_resumes_state(spark):
     supervise([query(split)])
     got = sorted(r.timestamp.minute for r in spark.read.parquet(os.path.join(split, "out")).where("deviceId = 'a'").collect())
     assert expected == [1, 11, 21, 33, 45] and got == expected
+
+
+def test_landing_by_date_partitions_rows(spark):
+    folder = sample("sf0.001")
+    landed = vehicle_landing_by_date(spark, folder)
+    decoded = decoded_feed(spark, folder, "vehicle").withColumn("d", F.to_date("timestamp"))
+    day = decoded.where(F.col("d").isNotNull()).select("d").first()[0]
+    one_day = landed.where(F.col("event_date") == F.lit(day))
+    assert one_day.count() == decoded.where(F.col("d") == F.lit(day)).count()
+    assert "PartitionFilters: [isnotnull(event_date" in one_day._jdf.queryExecution().executedPlan().toString()
+    assert landed.where(F.col("event_date").isNull()).count() == decoded.where(F.col("d").isNull()).count()
