@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import sys
 import tempfile
 
+import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from fleetlake.operators.cooldown import cooldown_reference
@@ -147,3 +150,20 @@ def test_landing_by_date_partitions_rows(spark):
     assert one_day.count() == decoded.where(F.col("d") == F.lit(day)).count()
     assert "PartitionFilters: [isnotnull(event_date" in one_day._jdf.queryExecution().executedPlan().toString()
     assert landed.where(F.col("event_date").isNull()).count() == decoded.where(F.col("d").isNull()).count()
+
+
+def _fail(v):
+    raise ValueError("made-up failure for the test")
+
+
+def test_supervise_stops_everything_when_one_stream_fails(spark):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    folder = write_log(spark, [[gps_message(i, "a", i) for i in range(5)]])
+    root = tempfile.mkdtemp(prefix="supervise-")
+    healthy = message_stream(spark, os.path.join(folder, "*")).select("topic")
+    broken = message_stream(spark, os.path.join(folder, "*")).select(F.udf(_fail, "string")("topic").alias("topic"))
+    slow = start_parquet(healthy, os.path.join(root, "ok"), os.path.join(root, "ok-ck"), available_now=False, processing_time="1 second")
+    bad = start_parquet(broken, os.path.join(root, "bad"), os.path.join(root, "bad-ck"))
+    with pytest.raises(Exception):
+        supervise([slow, bad], poll_seconds=0.2)
+    assert not slow.isActive and not bad.isActive
