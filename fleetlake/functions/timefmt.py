@@ -33,7 +33,3 @@ def with_time_hierarchy(df: DataFrame, ts: str = "timestamp") -> DataFrame:
             "Second": F.second(t).cast("int"),
         }
     )
-
-
-def hour_start(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)
