@@ -223,6 +223,23 @@ def fit_models(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     return models
 
 
+def _judge(models: CharacterModels | None, scorer: _Scorer | None, texts: pd.Series) -> pd.DataFrame:
+    names = np.array([*(models.languages if models else []), UNKNOWN], dtype=object)
+    best, score, rejected = [np.zeros(0, int)], [np.zeros(0)], [np.zeros(0, bool)]
+    for block in blocks(texts):
+        if not models:
+            n = len(block.limits) - 1
+            top, share, bad = np.full(n, -1), np.zeros(n), np.ones(n, dtype=bool)
+        else:
+            costs, n = scorer.per_text(block)
+            low = costs.min(axis=1)
+            top = np.where(n > 0, costs.argmin(axis=1), -1)
+            share = np.where(n > 0, 1 / np.exp(10 * (low[:, None] - costs)).sum(axis=1), 0)
+            bad = (n == 0) | (low > models.limits[costs.argmin(axis=1)])
+        best.append(top), score.append(share), rejected.append(bad)
+    return pd.DataFrame({"lang_pred": names[np.concatenate(best)], "score": np.concatenate(score), "rejected": np.concatenate(rejected)})
+
+
 def predict_languages(docs: DataFrame, models: CharacterModels | None) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``rejected`` for each row of ``docs``.
 
@@ -235,30 +252,30 @@ def predict_languages(docs: DataFrame, models: CharacterModels | None) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        models = shared.value
-        scorer = models and _Scorer(models)
-        names = np.array([*(models.languages if models else []), UNKNOWN], dtype=object)
+        scorer = shared.value and _Scorer(shared.value)
         for frame in frames:
-            best, score, rejected = [], [], []
-            for block in blocks(frame["text"]):
-                if not models:
-                    n = len(block.limits) - 1
-                    best.append(np.full(n, -1)), score.append(np.zeros(n)), rejected.append(np.ones(n, dtype=bool))
-                    continue
-                costs, n = scorer.per_text(block)
-                top = costs.argmin(axis=1)
-                low = costs.min(axis=1)
-                best.append(np.where(n > 0, top, -1))
-                score.append(np.where(n > 0, 1 / np.exp(10 * (low[:, None] - costs)).sum(axis=1), 0))
-                rejected.append((n == 0) | (low > models.limits[top]))
-            if best:
-                yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": names[np.concatenate(best)], "score": np.concatenate(score), "rejected": np.concatenate(rejected)})
+            found = _judge(shared.value, scorer, frame["text"])
+            found.insert(0, "doc_id", frame["doc_id"].to_numpy())
+            yield found
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInPandas(
         run, "doc_id long, lang_pred string, score double, rejected boolean"
     )
 
 
+def in_known_language(docs: DataFrame, models: CharacterModels | None) -> DataFrame:
+    """The rows of ``docs`` whose text is not rejected, with all their columns; texts are not moved."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    @F.pandas_udf("boolean")
+    def accepted(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = shared.value and _Scorer(shared.value)
+        for text in texts:
+            yield ~_judge(shared.value, scorer, text)["rejected"]
+
+    return docs.where(accepted(F.col("text").cast("string")))
+
+
 def held_out(doc_id: Column) -> Column:
     """Documents that the models never learn from: a quarter, by the checksum of the doc_id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
