@@ -204,9 +204,12 @@ def fit_models(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     their doc_id. Every fifth of them sets the rejection limits only.
     """
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    share = rows.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count(F.lit(1))).alias("share"))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()  # one row per language
+    if not sizes:
+        return None
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, per_language / r["n"]))])
     spot = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000))
-    sample = rows.join(share, "lang").where(spot < F.col("share") * 1_000_000).select("lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(5)).alias("fold"))
+    sample = rows.where(spot < share[F.col("lang")] * 1_000_000).select("lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(5)).alias("fold"))
     counts = (
         sample.where("fold != 0").select("lang", "text")
         .mapInPandas(_count, "lang string, n long, " + ", ".join(f"{h} long" for h in _HASHES))
