@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-COORDINATES_DDL = "latitude double, longitude double"
+from fleetlake.functions.json_text import is_json, parse_object
+
+COORDINATES = T.StructType([T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType())])
 
 
 def parse_location(text: Column) -> Column:
@@ -15,7 +18,7 @@ def parse_location(text: Column) -> Column:
     number). Null text, text that is not a JSON object (such as ``36.7,-4.4``)
     and malformed text give null fields.
     """
-    return F.from_json(text, COORDINATES_DDL)
+    return parse_object(text, COORDINATES)
 
 
 def flatten_location(df: DataFrame, column: str = "location") -> DataFrame:
@@ -39,6 +42,9 @@ def pack_location(latitude: Column | str = "latitude", longitude: Column | str =
     return F.struct(lat.cast("double").alias("latitude"), lon.cast("double").alias("longitude"))
 
 
-def location_object(text: Column) -> Column:
-    """Location text as a struct for JSON output: null when null or not a JSON object."""
-    return F.when(F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False)), parse_location(text))
+def location_value(text: Column) -> Column:
+    """Location text as a JSON value for output: an object with all its keys, other text as a string, null as null."""
+    is_object = is_json(text) & F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    in_array = F.to_json(F.array(text))  # ["..."], which escapes the text
+    quoted = F.substring(in_array, F.lit(2), F.length(in_array) - 2)
+    return F.when(text.isNotNull(), F.try_parse_json(F.when(is_object, text).otherwise(quoted)))

@@ -100,7 +100,9 @@ def _walk(key_cols: list[str], interval_us: int):
                 i = 0
             else:
                 i = int(np.searchsorted(cand, exit_t + interval_us, side="left"))
-                i = min(i, len(cand) - 1)
+                if i == len(cand):  # no time of this chunk is due yet
+                    entries.append((c, exit_t + interval_us))
+                    continue
             entries.append((c, int(cand[i])))
             exit_t = int(g["__exit"].to_numpy(dtype=np.int64)[i])
         out = pd.DataFrame(entries, columns=[CHUNK, ENTRY])

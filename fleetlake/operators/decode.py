@@ -5,7 +5,7 @@ A message value is UTF-8 JSON. It is read against its feed's fixed schema:
 * a value that is null, not valid UTF-8, not well-formed JSON or not a JSON
   object decodes to a row of all nulls (the row is kept);
 * a field that does not fit its column (a quoted number, a fraction for an
-  int, an unparseable time) nulls that column only;
+  int, text that is not an ISO-8601 date and time) nulls that column only;
 * keys match case-sensitively, unknown keys are ignored, absent keys and JSON
   nulls give null;
 * times are ISO-8601 with optional fraction and offset; zoneless means UTC;
@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.json_text import is_json, parse_object
 from fleetlake.schemas import FEEDS, WIDE_WEATHER_DDL, Feed, TopicRegistry, DEFAULT_TOPICS, ddl_schema
 
 
@@ -31,7 +32,7 @@ def payload_text(value: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is a well-formed JSON object (null-safe: false for null)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return is_json(text) & F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
 def decodable(value: Column) -> Column:
@@ -47,13 +48,10 @@ def decoded_struct(value: Column, feed: str | Feed | None = None, ddl: str | Non
     """The decoded payload as a struct; null for undecodable values."""
     schema = ddl_schema(ddl) if ddl is not None else _feed(feed).schema
     text = payload_text(value)
-    # from_json alone gives all-null fields for malformed text, arrays,
-    # scalars and JSON null, so each payload is parsed once.
-    parsed = F.from_json(text, schema)
+    parsed = parse_object(text, schema)
     if ddl is None and _feed(feed).name == "failures":
-        # Producers of this feed spell the device key deviceID. get_json_object
-        # reads a prefix of broken text, so it only runs on well-formed objects.
-        fallback = F.when(is_json_object(text), F.get_json_object(text, "$.deviceID"))
+        # Producers of this feed spell the device key deviceID.
+        fallback = F.get_json_object(text, "$.deviceID")
         parsed = F.when(
             parsed.isNotNull(),
             parsed.withField("deviceId", F.coalesce(parsed.getField("deviceId"), fallback)),
@@ -89,4 +87,4 @@ def decode_wide_weather(messages: DataFrame, topics: TopicRegistry = DEFAULT_TOP
 
 def event_time(value: Column) -> Column:
     """Event time of a message as its feed decodes it (null when undecodable)."""
-    return F.from_json(payload_text(value), "timestamp timestamp").getField("timestamp")
+    return parse_object(payload_text(value), ddl_schema("timestamp timestamp")).getField("timestamp")

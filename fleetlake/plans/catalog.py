@@ -11,6 +11,7 @@ values so no row is dropped or repeated.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import posixpath
 import uuid
@@ -19,22 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.schemas import DEFAULT_TOPICS, TopicRegistry
-from fleetlake.session import job_folder
+from fleetlake.session import checkpoint_root, job_folder
 from fleetlake.sources.tables import table_path
 from fleetlake.streaming.ingest import land_live_feeds
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").first()[1]
+
+
 def register_folders(spark: SparkSession, folders: dict[str, str], schema: str = "fleet") -> DataFrame:
-    """Register each folder as an external Parquet table ``schema.<name>`` (idempotent).
+    """Register each folder as an external Parquet table ``schema.<name>``.
 
-    Returns (table_name, row_count), counted through the catalog by name.
+    A table that is there already is pointed at its folder if it was elsewhere. Returns (table_name, row_count), counted through the catalog by name.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
     for name, path in folders.items():
         if not spark.catalog.tableExists(f"{schema}.{name}"):
             spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
+        elif not table_location(spark, f"`{schema}`.`{name}`").rstrip("/").endswith(path.split(":", 1)[-1].rstrip("/")):
+            spark.sql(f"ALTER TABLE `{schema}`.`{name}` SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"`{schema}`.`{name}`")
     parts = [spark.table(f"`{schema}`.`{name}`").select(F.lit(name).alias("table_name")) for name in folders]
     rows = parts[0]
     for p in parts[1:]:
@@ -45,11 +53,15 @@ def register_folders(spark: SparkSession, folders: dict[str, str], schema: str =
 def table_registration(
     spark: SparkSession, folder: str, schema: str = "fleet", topics: TopicRegistry = DEFAULT_TOPICS
 ) -> DataFrame:
-    """Land the live feeds, then register each topic's folder as an external table of ``schema``."""
-    root = job_folder(spark, "table_registration")
-    landed = land_live_feeds(spark, table_path(folder, "feed_messages"), root, topics)
-    # A schema per run keeps repeated runs over fresh folders apart.
-    return register_folders(spark, landed, f"{schema}_{posixpath.basename(root.rstrip('/'))}")
+    """Land the live feeds, then register each topic's folder as an external table of ``schema``.
+
+    The landing folder belongs to the message log's path, so a repeated run
+    resumes its streams, finds nothing new and leaves tables and rows as they are.
+    """
+    log = table_path(folder, "feed_messages")
+    own = hashlib.sha256(log.encode()).hexdigest()[:32]
+    root = posixpath.join(checkpoint_root(spark), "fleetlake", "table_registration", own)
+    return register_folders(spark, land_live_feeds(spark, log, root, topics), schema)
 
 
 def _bytes_under(spark: SparkSession, path: str) -> int:
@@ -66,7 +78,7 @@ def compact_table(spark: SparkSession, table: str, target_file_bytes: int = TARG
     the table's location switched, in one catalog change. ``coalesce`` merges
     input partitions without a shuffle. Returns the new folder.
     """
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").first()[1]
+    location = table_location(spark, table)
     files = max(1, math.ceil(_bytes_under(spark, location) / float(target_file_bytes)))
     df = spark.table(table)
     if out is None:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.encode import encode_rows, json_object, time_text
-from fleetlake.functions.location import flatten_location, location_object, pack_location
+from fleetlake.functions.location import flatten_location, location_value, pack_location
 from fleetlake.operators.decode import decoded_struct
 from fleetlake.operators.ordered import day_bucket, running_count
 from fleetlake.plans.tracks import fence_points, suspension_records
@@ -222,7 +222,7 @@ def vehicle_messages(vehicles: DataFrame, topic: str = "vehicle_data") -> DataFr
     rows = vehicles.where(F.col("id").isNotNull())
     fields = {c: F.col(c) for c in FEEDS["vehicle"].columns}
     fields["timestamp"] = time_text(F.col("timestamp"))
-    fields["location"] = location_object(F.col("location"))
+    fields["location"] = location_value(F.col("location"))
     return encode_rows(rows, topic, F.col("id"), fields)
 
 
@@ -254,7 +254,7 @@ def republish_messages(log: DataFrame, topics: TopicRegistry = DEFAULT_TOPICS) -
             if c == "timestamp":
                 fields[c] = time_text(d.getField(c))
             elif c == "location":
-                fields[c] = location_object(d.getField(c))
+                fields[c] = location_value(d.getField(c))
             else:
                 fields[c] = d.getField(c)
         any_value = F.coalesce(F.greatest(*[d.getField(c).isNotNull() for c in cols]), F.lit(False))

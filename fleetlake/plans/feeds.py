@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake.functions.json_text import is_json, iso_time, parse_object
 from fleetlake.operators.decode import (
     decodable,
     decode_feed,
@@ -19,7 +20,7 @@ from fleetlake.operators.decode import (
     is_json_object,
     payload_text,
 )
-from fleetlake.schemas import DEFAULT_TOPICS, FEEDS, TopicRegistry
+from fleetlake.schemas import DEFAULT_TOPICS, FEEDS, TopicRegistry, ddl_schema
 from fleetlake.session import job_folder
 from fleetlake.sources.tables import message_log
 
@@ -184,9 +185,6 @@ def broker_lag_percentiles(spark: SparkSession, folder: str, accuracy: int = 10_
 
 # --- validation / quarantine -------------------------------------------------
 
-_ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-
-
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -208,7 +206,7 @@ def _field_misfit(v, name: str, kind: str):
         fits = numeric & (num == F.floor(num)) & num.between(-(2**31), 2**31 - 1)
     else:
         txt = F.try_variant_get(fv, "$", "string")
-        fits = (vtype == F.lit("STRING")) & txt.rlike(_ISO_TIME) & txt.try_cast("timestamp").isNotNull()
+        fits = (vtype == F.lit("STRING")) & iso_time(txt).isNotNull()
     return F.coalesce(present & ~F.coalesce(fits, F.lit(False)), F.lit(False))
 
 
@@ -221,7 +219,7 @@ def quarantine_reasons(messages: DataFrame, topics: TopicRegistry = DEFAULT_TOPI
     live = topics.live()
     rows = messages.where(F.col("topic").isin(list(live.values())))
     rows = rows.withColumn("__text", payload_text(F.col("value")))
-    rows = rows.withColumn("__keys", F.json_object_keys("__text")).withColumn("__v", F.try_parse_json("__text"))
+    rows = rows.withColumn("__keys", F.when(is_json(F.col("__text")), F.json_object_keys("__text"))).withColumn("__v", F.try_parse_json("__text"))
     typed = sorted(
         {(f.name, f.dataType.typeName()) for name in live for f in FEEDS[name].schema.fields}
         - {(f.name, "string") for name in live for f in FEEDS[name].schema.fields}
@@ -290,7 +288,7 @@ def distinct_devices_approx(
     """
     wanted = [topics.topic(f) for f in ("vehicle", "gps", "traffic", "emergency")]
     log = message_log(spark, folder).where(F.col("topic").isin(wanted))
-    parsed = F.from_json(payload_text(F.col("value")), "deviceId string, timestamp timestamp")
+    parsed = parse_object(payload_text(F.col("value")), ddl_schema("deviceId string, timestamp timestamp"))
     rows = log.select("topic", parsed.getField("deviceId").alias("deviceId"), parsed.getField("timestamp").alias("ts"))
     rows = rows.where(F.col("deviceId").isNotNull() & F.col("ts").isNotNull())
     return rows.groupBy("topic", F.to_date("ts").alias("day")).agg(

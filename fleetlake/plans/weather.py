@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlake.functions.json_text import is_json
 from fleetlake.operators.ordered import day_bucket, with_last_non_null
 from fleetlake.plans.tracks import points_with_flags, refresh_points
 from fleetlake.session import reuse
@@ -59,7 +60,7 @@ def parse_weather(responses: DataFrame, distinct: bool = True) -> DataFrame:
     streams do: a repeated reading cannot change a last-good value, and
     de-duplicating a stream without a watermark would keep every key forever.
     """
-    rows = (_distinct_lookups(responses) if distinct else responses).withColumn("__v", F.try_parse_json("body"))
+    rows = (_distinct_lookups(responses) if distinct else responses).withColumn("__v", F.when(is_json(F.col("body")), F.try_parse_json("body")))
     v = F.col("__v")
     temp, cond = _variant_at(v, "$.main.temp"), _variant_at(v, "$.weather[0].main")
     wind, hum = _variant_at(v, "$.wind.speed"), _variant_at(v, "$.main.humidity")
@@ -86,7 +87,7 @@ def parse_weather(responses: DataFrame, distinct: bool = True) -> DataFrame:
 
 def parse_air(responses: DataFrame, distinct: bool = True) -> DataFrame:
     """Air-quality readings: ok when status 200 and a non-empty list with a whole aqi first."""
-    rows = (_distinct_lookups(responses) if distinct else responses).withColumn("__v", F.try_parse_json("body"))
+    rows = (_distinct_lookups(responses) if distinct else responses).withColumn("__v", F.when(is_json(F.col("body")), F.try_parse_json("body")))
     v = F.col("__v")
     aqi = _variant_at(v, "$.list[0].main.aqi")
     is_list = F.coalesce(F.schema_of_variant(_variant_at(v, "$.list")).startswith("ARRAY"), F.lit(False))

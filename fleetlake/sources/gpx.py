@@ -56,7 +56,7 @@ def _parse(content: str | None):
     if content is None or content == "":
         return None
     try:
-        return ET.fromstring(content.encode("utf-8"))
+        return ET.fromstring(content)  # text: the encoding its header names no longer applies
     except ET.ParseError:
         return None
 

@@ -306,3 +306,33 @@ def test_cooldown_keeps_exactly_one_of_exact_copies(spark):
     got = mark_cooldown(df, ["device"], "t", ["id"], 600).collect()
     assert len(got) == 62
     assert sorted(r.id for r in got if r.kept) == ["x", "z"]
+
+
+def test_cooldown_of_runs_that_end_just_after_a_chunk_border(spark):
+    # minutes; the last kept row before the border is at 1433, so nothing after it is due
+    minutes = [*range(0, 1434), 1440, 1441, 1442]
+    start = dt.datetime(2026, 3, 2)
+    for last in (1440, 1442):
+        rows = [("a", start + dt.timedelta(minutes=m), i) for i, m in enumerate(m for m in minutes if m <= last)]
+        rows += [("b", start + dt.timedelta(minutes=m + 3), i) for i, m in enumerate(minutes)]
+        df = spark.createDataFrame(rows, "device string, t timestamp, id long")
+        for chunk in (1800, 86_400):
+            out = mark_cooldown(df, ["device"], "t", ["id"], 600, chunk_seconds=chunk).collect()
+            for device in ("a", "b"):
+                mine = sorted((r.t, r.kept) for r in out if r.device == device)
+                micros = [int((t - start).total_seconds() * 1e6) for t, _ in mine]
+                assert [k for _, k in mine] == cooldown_reference(micros, 600_000_000)
+
+
+# Text that is not one JSON object, and values that are not times, made up for the test.
+@pytest.mark.parametrize("text", ['{"id":"a"} tail', '{"id":"a"}{"id":"b"}', "{'id':'a'}", '{"id":"a","speed":NaN}', "[1]", "5", "", '{"id":"a"'])
+def test_decode_gives_nulls_for_text_that_is_not_an_object(spark, text):
+    row = spark.createDataFrame([(text.encode(),)], "value binary")
+    assert set(decode_values(row, "gps").first()) == {None}
+
+
+@pytest.mark.parametrize("time", ['1700000000', '"2026"', '"2026-03-02"', '"10:30:00"', '"2026-02-30T00:00:00"'])
+def test_decode_nulls_only_the_time_that_is_not_iso(spark, time):
+    text = f'{{"id":"a","speed":"NaN","latitude":1.5,"timestamp":{time}}}'
+    got = decode_values(spark.createDataFrame([(text.encode(),)], "value binary"), "gps").first()
+    assert (got.id, got.speed, got.latitude, got.timestamp) == ("a", None, 1.5, None)
