@@ -15,6 +15,8 @@ def _signature(edges: DataFrame) -> tuple:
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """The smallest node reachable from each linked node: columns ``node``, ``component``.
 
+    That smallest node itself has no row.
+
     Alternates two steps until nothing changes: every node passes its smallest
     neighbour to its larger neighbours, then to its smaller ones. The number of
     passes grows with the logarithm of the longest chain. A node with very many
