@@ -145,19 +145,22 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit_toxicity(labelled: DataFrame) -> CompressionModel | None:
-    """Fit on ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1); None unless both labels occur.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> CompressionModel | None:
+    """Fit on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers; None unless both labels occur.
 
     About ``TOXIC_SAMPLE`` and ``ORDINARY_SAMPLE`` documents are taken, by the
     hash of their doc_id. Two thirds train the dictionaries, the rest the curve.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
+    rows = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
     sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(sizes) < 2:
         return None
     share = F.when(F.col("toxic") == 1, min(1.0, TOXIC_SAMPLE / sizes[1])).otherwise(min(1.0, ORDINARY_SAMPLE / sizes[0]))
     spot = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000))
-    sample = rows.where(spot < share * 1_000_000).select("text", "toxic", F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("fold")).toPandas()
+    # the chosen labels are few by construction, so they go to the texts and no text is moved
+    chosen = F.broadcast(rows.where(spot < share * 1_000_000))
+    texts = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id")
+    sample = texts.select("text", "toxic", F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("fold")).toPandas()
     # a fixed order, so that a repeated run trains the same dictionaries
     sample = sample.sort_values(["fold", "toxic", "text"], ignore_index=True)
     train = sample[sample["fold"] != 0]
@@ -211,5 +214,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, fitted on the labelled documents that are not held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    model = fit_toxicity(docs.join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     return score_toxicity(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")

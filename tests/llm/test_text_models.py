@@ -37,13 +37,13 @@ def test_toxicity_of_held_out_documents(spark):
     clean = [f"ra{i % 7}lo mi{i % 11}ta re{i % 13}no ka{i}la su{i % 5}ma " * 12 for i in range(600)]
     rows = [(i, t + ("you vile wretch " + t if i % 4 == 0 else t), int(i % 4 == 0)) for i, t in enumerate(clean)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(labelled.where(~toxicity.held_out(F.col("doc_id"))))
+    model = toxicity.fit_toxicity(labelled, labelled.where(~toxicity.held_out(F.col("doc_id"))))
     found = toxicity.score_toxicity(labelled, model).join(labelled.select("doc_id", "toxic"), "doc_id").where(toxicity.held_out(F.col("doc_id"))).collect()
     assert sum(r.predicted == r.toxic for r in found) >= 0.97 * len(found)
     odd = toxicity.score_toxicity(spark.createDataFrame(ODD, SCHEMA), model).collect()
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
     assert {r.predicted for r in odd if r.doc_id in (1, 2)} == {0}
-    assert toxicity.fit_toxicity(labelled.where("toxic = 0")) is None
+    assert toxicity.fit_toxicity(labelled, labelled.where("toxic = 0")) is None
     assert {r.score for r in toxicity.score_toxicity(labelled.limit(3), None).collect()} == {0.0}
 
 
