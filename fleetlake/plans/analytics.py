@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import FENCE_CENTRE, FENCE_RADIUS_KM, latitude_band, with_fence_distance, with_geodesic_km
 from fleetlake.functions.location import parse_location
+from fleetlake.operators.keyed_table import merge_rows, read_merged
 from fleetlake.operators.ordered import day_bucket, running_count, with_previous
 from fleetlake.plans.feeds import decoded_feed, gps_points
-from fleetlake.session import job_folder, list_folder, path_exists, reuse
+from fleetlake.session import job_folder, reuse
 
 TRIP_GAP_SECONDS = 300
 ORDER = ("timestamp", "id")
@@ -268,16 +269,21 @@ def status_rank(status):
     return F.when(status == "Resolved", 2).when(status == "Active", 1).otherwise(0)
 
 
-def incident_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Emergency rows that report a real incident (type not empty and not 'none')."""
-    em = decoded_feed(spark, folder, "emergency")
+def incident_reports(emergency_rows: DataFrame) -> DataFrame:
+    """Emergency rows that report a real incident (type not empty and not 'none').
+
+    Repeated messages stay: they share their id, so they change neither the
+    latest report nor the number of distinct ids.
+    """
     t = F.lower(strip_whitespace(F.col("type")))
-    em = em.where(
+    return emergency_rows.where(
         F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull() & ~F.coalesce(t.isin("", "none"), F.lit(True))
     )
-    # Repeated messages share their id: they cannot change the latest row and
-    # ``updates`` counts distinct ids, so no de-duplication shuffle is needed.
-    return em
+
+
+def incident_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The emergency feed's reports of real incidents."""
+    return incident_reports(decoded_feed(spark, folder, "emergency"))
 
 
 def incident_state(messages: DataFrame) -> DataFrame:
@@ -311,28 +317,23 @@ def incident_state(messages: DataFrame) -> DataFrame:
     )
 
 
-INCIDENT_LEDGER_COLUMNS = ["incidentId", "id", "timestamp", "type", "status", "deviceId", "location"]
+INCIDENT_REPORT_COLUMNS = ["incidentId", "id", "timestamp", "type", "status", "deviceId", "location"]
+INCIDENT_DDL = (
+    "incidentId string, type string, status string, deviceId string, latitude double, longitude double, "
+    "first_reported timestamp, last_update timestamp, updates bigint"
+)
 
 
 def merge_incidents(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
     """Merge emergency messages into the incidents table under ``root``; return the new table.
 
-    The table of record is a ledger of distinct incident messages; each merge
-    writes the next ledger snapshot (old ledger plus new messages, repeats
-    removed) and the current-state table derived from it. New incidents are
-    inserted and known ones updated; merging the same messages again changes
-    nothing, and ``updates`` stays an exact count of distinct ids.
+    The table keeps the distinct messages of each incident and the current
+    row derived from them. New incidents are inserted and known ones updated,
+    in the buckets that the messages touch; merging the same messages again
+    changes nothing, and ``updates`` stays an exact count of distinct ids.
     """
-    snapshots = sorted(n for n in list_folder(spark, root) if n.startswith("v") and path_exists(spark, f"{root}/{n}/state/_SUCCESS"))
-    new = messages.select(*INCIDENT_LEDGER_COLUMNS)
-    if snapshots:
-        new = spark.read.parquet(f"{root}/{snapshots[-1]}/ledger").unionByName(new)
-    version = f"v{len(snapshots) + 1:010d}"
-    ledger = f"{root}/{version}/ledger"
-    new.distinct().write.parquet(ledger)
-    state = f"{root}/{version}/state"
-    incident_state(spark.read.parquet(ledger)).write.parquet(state)
-    return spark.read.parquet(state)
+    merge_rows(messages.select(*INCIDENT_REPORT_COLUMNS), root, "incidentId", DataFrame.distinct, incident_state)
+    return read_merged(spark, root, INCIDENT_DDL, "view")
 
 
 def incident_current_state(spark: SparkSession, folder: str) -> DataFrame:
