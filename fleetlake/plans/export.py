@@ -9,14 +9,13 @@ write one outcome row per batch and never stop the job on a failed batch.
 
 from __future__ import annotations
 
-import os
 import posixpath
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.encode import encode_rows, json_object, time_text
@@ -89,33 +88,14 @@ def http_sender(url: str, timeout_s: float = 30.0) -> Callable[[str, str], int]:
     return send
 
 
-def folder_sender(path: str) -> Callable[[str, str], int]:
-    """Deliver each payload as one file named by its batch id (an endpoint for offline runs).
+def batch_id(prefix: str = "") -> Column:
+    """A batch's stable id: device and batch number, the device URL-encoded (``(none)`` without one)."""
+    return F.concat(F.lit(prefix), F.coalesce(F.url_encode("deviceId"), F.lit("(none)")), F.lit("/"), F.col("batch_no"))
 
-    Rewriting the same batch id overwrites the same file, so a retried task
-    delivers nothing twice.
-    """
-
-    def send(batch_id: str, payload: str) -> int:
-        os.makedirs(path, exist_ok=True)
-        name = batch_id.replace("/", "_") + ".json"
-        with open(os.path.join(path, name), "w", encoding="utf-8") as fh:
-            fh.write(payload)
-        return 200
-
-    return send
 
-
-def sender_for(endpoint: str) -> Callable[[str, str], int]:
-    """A sender for ``http(s)://`` URLs or ``file://`` folders."""
-    if endpoint.startswith("file://"):
-        return folder_sender(endpoint[len("file://") :])
-    return http_sender(endpoint)
-
-
-def _push_partitions(endpoint, min_interval_s: float, id_prefix: str = ""):
+def _push_partitions(endpoint: str | Callable[[str, str], int], min_interval_s: float):
     def push(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        send = endpoint if callable(endpoint) else sender_for(endpoint)
+        send = endpoint if callable(endpoint) else http_sender(endpoint)
         last = None
         for pdf in batches:
             out = []
@@ -124,20 +104,18 @@ def _push_partitions(endpoint, min_interval_s: float, id_prefix: str = ""):
                     wait = min_interval_s - (time.monotonic() - last)
                     if wait > 0:
                         time.sleep(wait)
-                device = rec["deviceId"]
-                batch_id = f"{id_prefix}{'' if device is None else device}/{int(rec['batch_no'])}"
                 status, error = None, None
                 try:
-                    status = send(batch_id, rec["payload"])
+                    status = send(rec["batch_id"], rec["payload"])
                 except Exception as exc:  # a failed batch is logged and skipped
                     error = f"{type(exc).__name__}: {exc}"
                     status = getattr(exc, "code", None)
                 last = time.monotonic()
                 out.append(
                     {
-                        "deviceId": device,
+                        "deviceId": rec["deviceId"],
                         "batch_no": int(rec["batch_no"]),
-                        "batch_id": batch_id,
+                        "batch_id": rec["batch_id"],
                         "status": status,
                         "ok": status == 200,
                         "sent_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
@@ -158,16 +136,24 @@ def push_batches(
 ) -> DataFrame:
     """Post each batch's payload; one outcome row per batch.
 
-    ``endpoint`` is a URL (``http(s)://`` or ``file://``) or a sender
-    ``(batch_id, payload) -> status``. Each partition is one sender that waits
-    ``min_interval_s`` between posts, so the request rate is bounded by the
-    number of senders. A failed post is recorded and the next batch is sent.
+    ``endpoint`` is an ``http(s)://`` URL, a sender ``(batch_id, payload) ->
+    status``, or a folder on any file system that Spark writes to. Each
+    partition is one sender that waits ``min_interval_s`` between posts, so the
+    request rate is bounded by the number of senders. A failed post is recorded
+    and the next batch is sent. A folder gets ``batch_id`` and ``payload`` as
+    JSON lines at once; batches that are sent again keep their id.
     """
-    frame = batches.select("deviceId", "batch_no", "payload")
+    frame = batches.select("deviceId", "batch_no", batch_id(id_prefix).alias("batch_id"), "payload")
+    if isinstance(endpoint, str) and not endpoint.startswith(("http://", "https://")):
+        frame.select("batch_id", "payload").write.mode("append").json(endpoint)
+        return frame.select(
+            "deviceId", "batch_no", "batch_id", F.lit(200).alias("status"), F.lit(True).alias("ok"),
+            F.current_timestamp().alias("sent_at"), F.lit(None).cast("string").alias("error"),
+        )
     if senders is None:
         senders = int(batches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frame = frame.repartition(senders, "deviceId", "batch_no")
-    return frame.mapInPandas(_push_partitions(endpoint, min_interval_s, id_prefix), OUTCOME_DDL)
+    return frame.mapInPandas(_push_partitions(endpoint, min_interval_s), OUTCOME_DDL)
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -179,11 +165,11 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
 def export_push(spark: SparkSession, folder: str, endpoint: str | None = None, min_interval_s: float = 1.0) -> DataFrame:
     """Push every export batch to the dashboard endpoint; return one outcome row per batch.
 
-    Without an endpoint, batches are delivered as files below the job folder.
+    Without an endpoint, batches are delivered to a folder below the job folder.
     """
     root = job_folder(spark, "export_push")
     batches = _materialise(export_batches(spark, folder), posixpath.join(root, "batches"))
-    target = endpoint or "file://" + posixpath.join(root, "delivered").replace("file:", "")
+    target = endpoint or posixpath.join(root, "delivered")
     return _materialise(push_batches(batches, target, min_interval_s=min_interval_s), posixpath.join(root, "outcomes"))
 
 
@@ -209,7 +195,7 @@ def dashboard_export(
     table = register_landed_table(spark, "vehicle_data", posixpath.join(folder, "vehicle_data.parquet"), run_schema)
     rows = flatten_location(spark.table(table))
     batches = _materialise(cut_batches(rows), posixpath.join(root, "batches"))
-    target = endpoint or "file://" + posixpath.join(root, "delivered").replace("file:", "")
+    target = endpoint or posixpath.join(root, "delivered")
     push_batches(batches, target, min_interval_s=min_interval_s).write.parquet(posixpath.join(root, "outcomes"))
     return batches
 
@@ -342,7 +328,8 @@ def track_replay_publish(
 
     The corpus is parsed once and materialised (lineage cut) so both branches
     reuse it. Malformed files give no points; failed lookups give no readings.
-    Returns messages written per topic.
+    Messages are written below the job folder and, with a ``target``, sent on
+    from there. Returns messages written per topic.
     """
     root = job_folder(spark, "track_replay_publish")
     points = _materialise(track_points(gpx_documents(spark, folder)), posixpath.join(root, "points"))
@@ -357,12 +344,13 @@ def track_replay_publish(
         "distance_km", geodesic_km("latitude", "longitude", FENCE_CENTRE[0], FENCE_CENTRE[1])
     )
     fenced = fenced.withColumn("inside", F.col("distance_km") <= F.lit(FENCE_RADIUS_KM))
-    target = target or MessageTarget(folder=posixpath.join(root, "messages"))
-    write_messages(weather_messages(enriched, weather_topic), target)
-    write_messages(failure_messages(suspension_records(fenced), failures_topic), target)
-    if target.folder:
-        return messages_per_topic(read_message_folder(spark, target.folder))
-    return spark.createDataFrame([], "topic string, messages bigint")
+    own = MessageTarget(folder=posixpath.join(root, "messages"))
+    write_messages(weather_messages(enriched, weather_topic), own)
+    write_messages(failure_messages(suspension_records(fenced), failures_topic), own)
+    messages = read_message_folder(spark, own.folder)
+    if target is not None:
+        write_messages(messages, target)
+    return messages_per_topic(messages)
 
 
 def start_stream_push(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.encode import stable_uuid
 from fleetlake.functions.geo import FENCE_CENTRE, FENCE_RADIUS_KM, geodesic_km
+from fleetlake.functions.json_text import iso_time
 from fleetlake.functions.timefmt import seconds_between
 from fleetlake.operators.cooldown import mark_cooldown
 from fleetlake.operators.ordered import day_bucket, running_count, with_previous
@@ -329,17 +330,9 @@ def gpx_document_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct file: well-formedness, structure counts, missing times or speeds,
     backward times and the smallest other file name with identical content."""
     docs = gpx_documents(spark, folder)
-    structure = document_structure(docs)
-    pts = track_points(docs)
-    prev_timed = F.last("time", ignorenulls=True).over(
-        _file_order().rowsBetween(Window.unboundedPreceding, -1)
-    )
-    pts = pts.withColumn("__back", F.col("time") < prev_timed)
-    point_stats = pts.groupBy("file_name").agg(
-        F.count(F.when(F.col("time").isNull(), 1)).cast("int").alias("no_time"),
-        F.count(F.when(~F.col("has_speed"), 1)).cast("int").alias("no_speed"),
-        F.count(F.when(F.col("__back"), 1)).cast("int").alias("backwards"),
-    )
+    structure = document_structure(docs).withColumn("at", F.transform("times", iso_time))
+    structure = structure.withColumn("timed", F.filter("at", lambda t: t.isNotNull()))
+    backwards = F.filter("timed", lambda t, i: t < F.get("timed", i - 1))
     # Byte-identical content: group file names by a content digest. The two
     # smallest names of a group are enough to name "the smallest other one".
     digests = docs.select("file_name", F.sha2(F.col("content"), 256).alias("__h")).distinct()
@@ -351,15 +344,15 @@ def gpx_document_validation(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("file_name") == F.col("__m1"), F.col("__m2")).otherwise(F.col("__m1")).alias("same_as"),
     )
     wf = F.col("well_formed")
-    out = structure.join(point_stats, on="file_name", how="left").join(same, on="file_name", how="left")
+    out = structure.join(same, on="file_name", how="left")
     return out.select(
         "file_name",
         "well_formed",
         F.when(wf, F.col("tracks")).alias("tracks"),
         F.when(wf, F.col("segments")).alias("segments"),
         F.when(wf, F.col("points")).alias("points"),
-        F.when(wf, F.coalesce("no_time", F.lit(0))).alias("no_time"),
-        F.when(wf, F.coalesce("no_speed", F.lit(0))).alias("no_speed"),
-        F.when(wf, F.coalesce("backwards", F.lit(0))).alias("backwards"),
+        F.when(wf, F.size("at") - F.size("timed")).alias("no_time"),
+        F.when(wf, F.col("no_speed")).alias("no_speed"),
+        F.when(wf, F.size(backwards)).alias("backwards"),
         "same_as",
     )

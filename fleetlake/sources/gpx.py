@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.json_text import iso_time
+
 # XML namespaces: GPX 1.1 and the track extension that carries speed (km/h)
 # and length (km since the previous point).
 GPX_NS = "http://www.topografix.com/GPX/1/1"
@@ -30,7 +32,9 @@ RAW_POINT_DDL = (
     "file_name string, track_idx int, segment_idx int, point_idx int, device string, "
     "lat string, lon string, ele string, time string, speed string, length string, has_speed boolean"
 )
-DOC_DDL = "file_name string, well_formed boolean, xml_ok boolean, tracks int, segments int, points int"
+DOC_DDL = (
+    "file_name string, well_formed boolean, tracks int, segments int, points int, no_speed int, times array<string>"
+)
 
 POINT_COLUMNS = [
     "file_name",
@@ -115,23 +119,27 @@ def _points_of_group(ext_ns: str):
     return parse
 
 
-def _structure_of_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    name, content = pdf["file_name"].iloc[0], pdf["content"].iloc[0]
-    root = _parse(content)
-    xml_ok = root is not None
-    gpx = xml_ok and root.tag == _q(GPX_NS, "gpx")
-    tracks = segments = points = None
-    if gpx:
-        trks = root.findall(_q(GPX_NS, "trk"))
-        segs = [s for t in trks for s in t.findall(_q(GPX_NS, "trkseg"))]
-        tracks, segments = len(trks), len(segs)
-        points = sum(len(s.findall(_q(GPX_NS, "trkpt"))) for s in segs)
-    elif xml_ok:
-        points = 0
-    return pd.DataFrame(
-        [(name, bool(gpx), xml_ok, tracks, segments, points)],
-        columns=["file_name", "well_formed", "xml_ok", "tracks", "segments", "points"],
-    )
+def _structure_of_group(ext_ns: str):
+    def parse(pdf: pd.DataFrame) -> pd.DataFrame:
+        name, root = pdf["file_name"].iloc[0], _parse(pdf["content"].iloc[0])
+        row = {"file_name": name, "well_formed": False, "tracks": None, "segments": None, "points": None, "no_speed": None, "times": None}
+        if root is not None and root.tag == _q(GPX_NS, "gpx"):
+            trks = root.findall(_q(GPX_NS, "trk"))
+            segs = [s for t in trks for s in t.findall(_q(GPX_NS, "trkseg"))]
+            pts = [p for s in segs for p in s.findall(_q(GPX_NS, "trkpt"))]
+            row |= {
+                "well_formed": True,
+                "tracks": len(trks),
+                "segments": len(segs),
+                "points": len(pts),
+                "no_speed": sum(_extension(p, ext_ns, "speed") is None for p in pts),
+                "times": [_text(p.find(_q(GPX_NS, "time"))) for p in pts],
+            }
+        elif root is not None:
+            row["points"] = 0
+        return pd.DataFrame([row])
+
+    return parse
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
@@ -161,13 +169,16 @@ def track_points(docs: DataFrame, ext_ns: str = TRACK_EXT_NS) -> DataFrame:
         F.col("lat").try_cast("double").alias("latitude"),
         F.col("lon").try_cast("double").alias("longitude"),
         F.col("ele").try_cast("double").alias("elevation"),
-        F.col("time").try_cast("timestamp").alias("time"),
+        iso_time(F.col("time")).alias("time"),
         F.col("speed").try_cast("double").alias("speed"),
         F.col("length").try_cast("double").alias("length"),
         "has_speed",
     )
 
 
-def document_structure(docs: DataFrame) -> DataFrame:
-    """Per distinct file: whether it is GPX 1.1, whether it is XML at all, and its counts."""
-    return distinct_documents(docs).groupBy("file_name").applyInPandas(_structure_of_group, DOC_DDL)
+def document_structure(docs: DataFrame, ext_ns: str = TRACK_EXT_NS) -> DataFrame:
+    """Per distinct file: whether it is GPX 1.1, its counts, and its points' times as text in document order.
+
+    ``points`` is 0 for other XML and null for text that is not XML.
+    """
+    return distinct_documents(docs).groupBy("file_name").applyInPandas(_structure_of_group(ext_ns), DOC_DDL)

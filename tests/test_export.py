@@ -4,16 +4,27 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import sys
+import tempfile
 
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from fleetlake.functions.location import parse_location
 from fleetlake.operators.decode import decode_values
-from fleetlake.plans.export import cut_batches, export_batches, push_batches, republish_messages, vehicle_messages
+from fleetlake.plans.export import (
+    cut_batches,
+    export_batches,
+    push_batches,
+    republish_messages,
+    start_stream_push,
+    track_replay_publish,
+    vehicle_messages,
+)
 from fleetlake.plans.feeds import decoded_feed
 from fleetlake.schemas import FEEDS
+from fleetlake.sources.broker import MessageTarget, read_message_folder
 from fleetlake.sources.tables import message_log, vehicle_table
 from tests.conftest import assert_same_rows, sample
 from tests.test_reference_sql import run_reference
@@ -92,11 +103,6 @@ def test_republished_feeds_decode_back_to_the_rows(spark):
 
 
 def test_stream_push_posts_every_batch(spark):
-    import os
-    import tempfile
-
-    from fleetlake.plans.export import start_stream_push
-
     root = tempfile.mkdtemp(prefix="push-")
     src = os.path.join(root, "src")
     cols = "id string, deviceId string, timestamp timestamp, location string, speed double, direction string, make string, model string, year int, fuelType string"
@@ -104,11 +110,31 @@ def test_stream_push_posts_every_batch(spark):
         rows = [(f"id-{i:02d}", "veh-a", T0 + dt.timedelta(seconds=i), '{"latitude":36.7,"longitude":-4.4}', 1.0, None, "A", "B", 2020, "Petrol") for i in part]
         spark.createDataFrame(rows, cols).coalesce(1).write.parquet(os.path.join(src, f"p{n}"))
     stream = spark.readStream.schema(cols).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
-    q = start_stream_push(stream, "file://" + os.path.join(root, "delivered"), os.path.join(root, "ck"), os.path.join(root, "out"), min_interval_s=0.0)
+    q = start_stream_push(stream, os.path.join(root, "delivered"), os.path.join(root, "ck"), os.path.join(root, "out"), min_interval_s=0.0)
     q.awaitTermination()
     outcomes = spark.read.parquet(os.path.join(root, "out")).collect()
     assert sorted(r.batch_id for r in outcomes) == ["0:veh-a/0", "0:veh-a/1", "1:veh-a/0", "1:veh-a/1"]
-    assert all(r.ok for r in outcomes) and len(os.listdir(os.path.join(root, "delivered"))) == 4
+    delivered = spark.read.json(os.path.join(root, "delivered")).collect()
+    assert all(r.ok for r in outcomes) and sorted(r.batch_id for r in delivered) == sorted(r.batch_id for r in outcomes)
+    assert sum(len(json.loads(r.payload)) for r in delivered) == 25
+
+
+def test_every_batch_has_its_own_id_and_delivery(spark):
+    devices = [None, "", "(none)", "a/1", "a_1", "a%2F1", "a b", "a+b"]  # names made up to collide
+    batches = cut_batches(spark.createDataFrame([r for d in devices for r in _rows(1, device=d)], COLS))
+    folder = os.path.join(tempfile.mkdtemp(prefix="push-"), "delivered")
+    outcomes = push_batches(batches, folder).collect()
+    assert len({r.batch_id for r in outcomes}) == len(devices) and all(r.ok for r in outcomes)
+    assert {r.batch_id for r in spark.read.json(folder).collect()} == {r.batch_id for r in outcomes}
+
+
+def test_replay_counts_what_it_sends_to_a_target(spark):
+    folder = sample("sf0.001")
+    target = MessageTarget(folder=os.path.join(tempfile.mkdtemp(prefix="replay-"), "sent"))
+    for _ in range(2):  # the second run finds messages at the target and does not count them
+        counts = {r.topic: r.messages for r in track_replay_publish(spark, folder, target=target).collect()}
+    sent = {r.topic: r["count"] for r in read_message_folder(spark, target.folder).groupBy("topic").count().collect()}
+    assert counts and sent == {topic: 2 * n for topic, n in counts.items()}
 
 
 BATCH_MEMBERS_SQL = """
