@@ -23,6 +23,7 @@ from fleetlake.schemas import DEFAULT_TOPICS, TopicRegistry
 from fleetlake.session import checkpoint_root, job_folder
 from fleetlake.sources.tables import table_path
 from fleetlake.streaming.ingest import land_live_feeds
+from fleetlake.streaming.sources import log_source
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -61,7 +62,7 @@ def table_registration(
     log = table_path(folder, "feed_messages")
     own = hashlib.sha256(log.encode()).hexdigest()[:32]
     root = posixpath.join(checkpoint_root(spark), "fleetlake", "table_registration", own)
-    return register_folders(spark, land_live_feeds(spark, log, root, topics), schema)
+    return register_folders(spark, land_live_feeds(log_source(spark, log), root, topics), schema)
 
 
 def _bytes_under(spark: SparkSession, path: str) -> int:

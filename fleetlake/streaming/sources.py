@@ -6,6 +6,8 @@ timestamp, timestampType), so everything downstream is source-agnostic.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.schemas import MESSAGE_LOG_DDL
@@ -61,3 +63,17 @@ def broker_stream(
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+
+
+#: Gives the stream of broker records to read a topic from.
+TopicSource = Callable[[str], DataFrame]
+
+
+def log_source(spark: SparkSession, path: str) -> TopicSource:
+    """Topics read from the message log at ``path``."""
+    return lambda topic: message_stream(spark, path)
+
+
+def broker_source(spark: SparkSession, bootstrap_servers: str, options: dict[str, str] | None = None) -> TopicSource:
+    """Topics read from the broker, each by a subscription of its own."""
+    return lambda topic: broker_stream(spark, bootstrap_servers, [topic], options=options)

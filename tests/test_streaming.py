@@ -16,8 +16,16 @@ from fleetlake.operators.cooldown import cooldown_reference
 from fleetlake.plans.feeds import decoded_feed
 from fleetlake.schemas import MESSAGE_LOG_DDL
 from fleetlake.streaming import stateful
-from fleetlake.streaming.ingest import land_feed, start_parquet, supervise, vehicle_landing_by_date
-from fleetlake.streaming.sources import message_stream
+from fleetlake.streaming.ingest import (
+    land_feed,
+    land_live_feeds,
+    multi_feed_ingest,
+    start_parquet,
+    supervise,
+    vehicle_feed_ingest,
+    vehicle_landing_by_date,
+)
+from fleetlake.streaming.sources import broker_source, message_stream
 from tests.conftest import sample
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
@@ -167,3 +175,58 @@ def test_supervise_stops_everything_when_one_stream_fails(spark):
     with pytest.raises(Exception):
         supervise([slow, bad], poll_seconds=0.2)
     assert not slow.isActive and not bad.isActive
+
+
+def test_ingest_jobs_resume_below_a_given_root(spark):
+    folder, root = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="ingest-")
+    log = os.path.join(folder, "feed_messages.parquet")
+
+    def arrive(*numbers):
+        rows = [(k, v, "vehicle_data", *rest) for k, v, _, *rest in (gps_message(i, "a", i) for i in numbers)]
+        spark.createDataFrame(rows, MESSAGE_LOG_DDL).coalesce(1).write.mode("append").parquet(log)
+
+    arrive(0, 1, 2)
+    one, five = os.path.join(root, "one"), os.path.join(root, "five")
+    for count in (3, 3, 5):
+        if count == 5:
+            arrive(3, 4)
+        landed = vehicle_feed_ingest(spark, folder, root=one)
+        assert sorted(r.id for r in landed.collect()) == [f"g{i:04d}" for i in range(count)]
+        assert {r.topic: r.landed_rows for r in multi_feed_ingest(spark, folder, root=five).collect()} == {"vehicle_data": count}
+
+
+class RecordingReader:
+    """Stands in for ``spark.readStream``: keeps the options and gives a stream of a message log."""
+
+    def __init__(self, stream):
+        self.stream, self.options = stream, {}
+
+    def format(self, name):
+        self.options["format"] = name
+        return self
+
+    def option(self, key, value):
+        self.options[key] = value
+        return self
+
+    def load(self):
+        return self.stream
+
+
+def test_live_feeds_subscribe_to_their_own_topics(spark, monkeypatch):
+    folder = write_log(spark, [[gps_message(i, "a", i) for i in range(5)]])
+    stream, readers = message_stream(spark, os.path.join(folder, "*")), []
+
+    def reader(session):
+        readers.append(RecordingReader(stream))
+        return readers[-1]
+
+    monkeypatch.setattr(type(spark), "readStream", property(reader))
+    source = broker_source(spark, "broker:9092", {"maxOffsetsPerTrigger": "1000"})
+    landed = land_live_feeds(source, tempfile.mkdtemp(prefix="live-"))
+    monkeypatch.undo()
+    assert sorted(r.options["subscribe"] for r in readers) == sorted(landed)
+    for r in readers:
+        assert r.options["format"] == "kafka" and r.options["kafka.bootstrap.servers"] == "broker:9092"
+        assert r.options["startingOffsets"] == "earliest" and r.options["maxOffsetsPerTrigger"] == "1000"
+    assert spark.read.parquet(landed["gps_data"]).count() == 5
