@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.geo import FENCE_CENTRE, FENCE_RADIUS_KM, latitude_band, with_fence_distance, with_geodesic_km
 from fleetlake.functions.location import parse_location
 from fleetlake.operators.keyed_table import merge_rows, read_merged
-from fleetlake.operators.ordered import day_bucket, running_count, with_previous
+from fleetlake.operators.ordered import day_bucket, running_count, with_last_non_null, with_previous
 from fleetlake.plans.feeds import decoded_feed, gps_points
 from fleetlake.session import job_folder, reuse
 
@@ -26,58 +26,30 @@ def _gap_s(later: str, earlier: str):
     return (F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))) / F.lit(1e6)
 
 
-def trip_points(spark: SparkSession, folder: str, gap_seconds: float = TRIP_GAP_SECONDS) -> DataFrame:
-    """Distinct GPS points numbered into trips per device.
-
-    A trip starts at a device's first point and at every point more than
-    ``gap_seconds`` after the previous one. Adds ``trip_no`` and ``prev`` (the
-    previous point's time, speed and slowness).
-    """
-    pts = reuse(gps_points(spark, folder))
-    order = [F.col(c) for c in ORDER]
-    bucket = day_bucket("timestamp")
-    pts = with_previous(
-        pts,
-        ["deviceId"],
-        order,
-        {"t": "timestamp", "speed": "speed", "slow": F.col("speed") < F.lit(1.0)},
-        bucket,
-        out="prev",
-    )
-    starts = F.col("prev").isNull() | (_gap_s("timestamp", "prev.t") > F.lit(float(gap_seconds)))
-    pts = pts.withColumn("trip_start", starts)
-    return running_count(pts, ["deviceId"], order, F.col("trip_start"), bucket, "trip_no")
-
-
 def trip_sessions(spark: SparkSession, folder: str, gap_seconds: float = TRIP_GAP_SECONDS) -> DataFrame:
     """Trips per device with duration bounds, point count, geodesic distance and top speed."""
-    pts = reuse(trip_points(spark, folder, gap_seconds).drop("prev", "trip_start"))
-    stats = pts.groupBy("deviceId", "trip_no").agg(
-        F.min("timestamp").alias("start_time"),
+    pts = reuse(gps_points(spark, folder).select("deviceId", "timestamp", "id", "latitude", "longitude", "speed"))
+    order = [F.col(c) for c in ORDER]
+    bucket = day_bucket("timestamp")
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    before = {
+        "previous": F.col("timestamp"),
+        "place": F.when(located, F.struct("timestamp", "latitude", "longitude")),
+    }
+    pts = with_last_non_null(pts, ["deviceId"], order, before, bucket, inclusive=False)
+    starts = F.col("previous").isNull() | (_gap_s("timestamp", "previous") > F.lit(float(gap_seconds)))
+    pts = with_last_non_null(pts, ["deviceId"], order, {"start_time": F.when(starts, F.col("timestamp"))}, bucket)
+    # The last located point may belong to an earlier trip: no distance is ridden from there.
+    place = F.when(F.col("place.timestamp") >= F.col("start_time"), F.col("place"))
+    pts = with_geodesic_km(pts, place.getField("latitude"), place.getField("longitude"), "latitude", "longitude", "step_km")
+    trips = pts.groupBy("deviceId", "start_time").agg(
         F.max("timestamp").alias("end_time"),
         F.count(F.lit(1)).alias("points"),
+        F.coalesce(F.sum("step_km"), F.lit(0.0)).alias("distance_km"),
         F.max("speed").alias("max_speed"),
     )
-    coords = pts.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    coords = with_previous(
-        coords,
-        ["deviceId", "trip_no"],
-        [F.col(c) for c in ORDER],
-        {"lat": "latitude", "lon": "longitude"},
-        day_bucket("timestamp"),
-        out="pc",
-    )
-    coords = with_geodesic_km(coords, F.col("pc.lat"), F.col("pc.lon"), "latitude", "longitude", "step_km")
-    dist = coords.groupBy("deviceId", "trip_no").agg(F.sum("step_km").alias("distance_km"))
-    return stats.join(dist, on=["deviceId", "trip_no"], how="left").select(
-        "deviceId",
-        F.col("trip_no").cast("int").alias("trip_no"),
-        "start_time",
-        "end_time",
-        "points",
-        F.coalesce("distance_km", F.lit(0.0)).alias("distance_km"),
-        "max_speed",
-    )
+    trip_no = F.row_number().over(Window.partitionBy("deviceId").orderBy("start_time"))
+    return trips.select("deviceId", trip_no.alias("trip_no"), "start_time", "end_time", "points", "distance_km", "max_speed")
 
 
 def stop_detection(

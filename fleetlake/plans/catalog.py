@@ -78,6 +78,9 @@ def compact_table(spark: SparkSession, table: str, target_file_bytes: int = TARG
     The rewrite reads the current files and writes a new folder; only then is
     the table's location switched, in one catalog change. ``coalesce`` merges
     input partitions without a shuffle. Returns the new folder.
+
+    Meant for tables that nothing lands in any more: what arrives in the old
+    folder after the rewrite has begun is not in the new one.
     """
     location = table_location(spark, table)
     files = max(1, math.ceil(_bytes_under(spark, location) / float(target_file_bytes)))
