@@ -124,6 +124,14 @@ def with_fence_distance(
     return with_geodesic_km(df, lat, lon, centre[0], centre[1], out)
 
 
+def earth_centred_km(lat: ColumnLike, lon: ColumnLike) -> tuple[Column, Column, Column]:
+    """Cartesian coordinates in km of a point on the ellipsoid, from the Earth's centre."""
+    phi, lam = F.radians(_col(lat)), F.radians(_col(lon))
+    squeeze = (1 - WGS84_F) ** 2
+    normal = F.lit(WGS84_A / 1000.0) / F.sqrt(F.lit(1.0) - F.lit(1 - squeeze) * F.sin(phi) * F.sin(phi))
+    return normal * F.cos(phi) * F.cos(lam), normal * F.cos(phi) * F.sin(lam), normal * F.lit(squeeze) * F.sin(phi)
+
+
 def latitude_band(lat: ColumnLike, centre_lat: float, radius_km: float) -> Column:
     """A cheap, conservative pre-filter: latitudes that can lie within ``radius_km``.
 

@@ -335,6 +335,24 @@ def emergency_near_fence(spark: SparkSession, folder: str, radius_km: float = FE
     )
 
 
+# --- failures ----------------------------------------------------------------
+
+_REASON_PREFIX = r"^\d+ suspensions: "
+
+
+def failure_reasons_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Firings, suspensions and devices per UTC day and reason, from the failure feed (exact repeats counted once).
+
+    A description without a reason is counted under a null reason.
+    """
+    rows = decoded_feed(spark, folder, "failures").where(F.col("timestamp").isNotNull() & (F.col("num_failures") > 0)).distinct()
+    text = F.col("description")
+    reason = F.when(text.rlike(_REASON_PREFIX), F.regexp_replace(text, _REASON_PREFIX, ""))
+    return rows.groupBy(F.to_date("timestamp").alias("day"), reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("firings"), F.sum("num_failures").alias("suspensions"), F.countDistinct("deviceId").alias("devices")
+    )
+
+
 # --- hotspots ----------------------------------------------------------------
 
 # Metres per degree used for a local planar frame around the training ground.

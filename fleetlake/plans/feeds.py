@@ -16,6 +16,7 @@ from fleetlake.operators.decode import (
     decodable,
     decode_feed,
     decode_wide_weather,
+    decoded_struct,
     event_time,
     is_json_object,
     payload_text,
@@ -185,6 +186,8 @@ def broker_lag_percentiles(spark: SparkSession, folder: str, accuracy: int = 10_
 
 # --- validation / quarantine -------------------------------------------------
 
+QUARANTINE_DDL = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, reason string"
+
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -255,15 +258,13 @@ def quarantine(messages: DataFrame, topics: TopicRegistry = DEFAULT_TOPICS) -> D
     # ``reason`` would be pushed below the projections and re-parse each
     # payload once per field check.
     hit = F.struct("topic", "partition", "offset", "key", "value", "timestamp", "reason")
-    empty = "array<struct<topic:string,partition:int,offset:bigint,key:binary,value:binary,timestamp:timestamp,reason:string>>"
-    kept = F.when(F.col("reason").isNotNull(), F.array(hit)).otherwise(F.array().cast(empty))
-    return judged.select(F.inline(kept))
+    return judged.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(hit))))
 
 
 def accepted_rows(messages: DataFrame, feed: str, topics: TopicRegistry = DEFAULT_TOPICS) -> DataFrame:
     """One feed's messages that pass validation, decoded (the rows that continue downstream)."""
     judged = quarantine_reasons(feed_messages_of(messages, feed, topics), topics)
-    return decode_feed(judged.where(F.col("reason").isNull()), feed, topics)
+    return judged.select(F.inline(F.when(F.col("reason").isNull(), F.array(decoded_struct(F.col("value"), feed)))))
 
 
 def feed_messages_of(messages: DataFrame, feed: str, topics: TopicRegistry = DEFAULT_TOPICS) -> DataFrame:

@@ -404,6 +404,64 @@ SELECT id, deviceId, timezone('UTC', "timestamp") AS "timestamp", location, spee
 FROM vehicle_data
 """
 
+_COORDINATE_TEXT = r"^\s*([+-]?[0-9.]+(?:[eE][+-]?[0-9]+)?)\s*,\s*([+-]?[0-9.]+(?:[eE][+-]?[0-9]+)?)\s*$"
+
+VEHICLE_CURATED_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT *, nullif(regexp_replace(make, '^\\s+|\\s+$', '', 'g'), '') AS trimmed FROM vehicle_data
+  WHERE coalesce(id, deviceId, "timestamp"::VARCHAR, location, speed::VARCHAR, direction, make, model, year::VARCHAR, fuelType) IS NOT NULL
+),
+spelling AS (
+  SELECT lower(trimmed) AS make_key, trimmed AS make, row_number() OVER (PARTITION BY lower(trimmed) ORDER BY count(*) DESC, trimmed) AS nth
+  FROM d WHERE trimmed IS NOT NULL GROUP BY trimmed
+)
+SELECT d.id, d.deviceId, timezone('UTC', d."timestamp") AS "timestamp",
+       coalesce({_loc('location', 'latitude')}, TRY_CAST(regexp_extract(location, '{_COORDINATE_TEXT}', 1) AS DOUBLE)) AS latitude,
+       coalesce({_loc('location', 'longitude')}, TRY_CAST(regexp_extract(location, '{_COORDINATE_TEXT}', 2) AS DOUBLE)) AS longitude,
+       d.speed, d.direction, s.make, d.model, d.year, d.fuelType
+FROM d LEFT JOIN spelling s ON lower(d.trimmed) = s.make_key AND s.nth = 1
+"""
+
+DASHBOARD_TIME_ROLLUP_SQL = f"""
+WITH v AS (
+  SELECT deviceId, CASE WHEN NOT isnan(speed) THEN speed END AS speed, {_hierarchy("timezone('UTC', \"timestamp\")")}
+  FROM (SELECT DISTINCT * FROM vehicle_data) WHERE "timestamp" IS NOT NULL
+)
+SELECT CASE WHEN "Date" IS NULL THEN 'all' WHEN "Hour" IS NULL THEN 'Date' WHEN "Minute" IS NULL THEN 'Hour'
+            WHEN "Second" IS NULL THEN 'Minute' ELSE 'Second' END AS level,
+       "Date", "Hour", "Minute", "Second", count(*) AS messages, count(DISTINCT deviceId) AS devices,
+       avg(speed) AS avg_speed, max(speed) AS max_speed
+FROM v GROUP BY ROLLUP ("Date", "Hour", "Minute", "Second") HAVING count(*) > 0
+"""
+
+FAILURE_REASONS_DAILY_SQL = f"""
+SELECT CAST("timestamp" AS DATE) AS day,
+       CASE WHEN regexp_matches(description, '^[0-9]+ suspensions: ') THEN regexp_replace(description, '^[0-9]+ suspensions: ', '') END AS reason,
+       count(*) AS firings, sum(num_failures)::BIGINT AS suspensions, count(DISTINCT deviceId) AS devices
+FROM (SELECT DISTINCT * FROM ({decoded_sql('failures')})) WHERE "timestamp" IS NOT NULL AND num_failures > 0
+GROUP BY 1, 2
+"""
+
+
+def _first_of_moment(feed: str, device: str = "deviceId", ddl: str | None = None) -> str:
+    """The first message of a feed for each device and time."""
+    return (
+        f"(SELECT DISTINCT ON ({device}, \"timestamp\") *, {device} AS device FROM ({decoded_sql(feed, ('partition', 'offset'), ddl)}) "
+        f"WHERE {device} IS NOT NULL AND \"timestamp\" IS NOT NULL ORDER BY {device}, \"timestamp\", \"partition\", \"offset\")"
+    )
+
+
+LIVE_TELEMETRY_VIEW_SQL = f"""
+WITH g AS {_first_of_moment('gps')}, v AS {_first_of_moment('vehicle')}, t AS {_first_of_moment('traffic')},
+w AS {_first_of_moment('weather', 'id', 'id string, ' + FEEDS['weather'].ddl)}, e AS {_first_of_moment('emergency')},
+k AS (SELECT device, "timestamp" FROM g UNION SELECT device, "timestamp" FROM v UNION SELECT device, "timestamp" FROM t
+      UNION SELECT device, "timestamp" FROM w UNION SELECT device, "timestamp" FROM e)
+SELECT k.device AS deviceId, k."timestamp", g.latitude, g.longitude, g.speed, g.direction, v.make, v.model, v.fuelType, t.cameraId,
+       w.temperature, w.weatherCondition, w.airQualityIndex, e.incidentId, e.type AS incident_type, e.status
+FROM k LEFT JOIN g USING (device, "timestamp") LEFT JOIN v USING (device, "timestamp") LEFT JOIN t USING (device, "timestamp")
+       LEFT JOIN w USING (device, "timestamp") LEFT JOIN e USING (device, "timestamp")
+"""
+
 # Query name -> statement, for the jobs that have one.
 REFERENCE_SQL = {
     "vehicle_dashboard": VEHICLE_DASHBOARD_SQL,
@@ -449,4 +507,8 @@ REFERENCE_SQL = {
     "lookup_health_daily": LOOKUP_HEALTH_DAILY_SQL,
     "weather_condition_hourly": WEATHER_CONDITION_HOURLY_SQL,
     "air_quality_daily": AIR_QUALITY_DAILY_SQL,
+    "vehicle_curated": VEHICLE_CURATED_SQL,
+    "dashboard_time_rollup": DASHBOARD_TIME_ROLLUP_SQL,
+    "failure_reasons_daily": FAILURE_REASONS_DAILY_SQL,
+    "live_telemetry_view": LIVE_TELEMETRY_VIEW_SQL,
 }

@@ -115,6 +115,14 @@ def gpx_track_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def with_fence(
+    points: DataFrame, centre: tuple[float, float] = FENCE_CENTRE, radius_km: float = FENCE_RADIUS_KM
+) -> DataFrame:
+    """Append the WGS-84 distance to the fence centre and ``inside``."""
+    points = points.withColumn("distance_km", geodesic_km("latitude", "longitude", centre[0], centre[1]))
+    return points.withColumn("inside", F.col("distance_km") <= F.lit(float(radius_km)))
+
+
 def fence_points(
     spark: SparkSession,
     folder: str,
@@ -123,8 +131,7 @@ def fence_points(
 ) -> DataFrame:
     """Track points with coordinates, their WGS-84 distance to the fence centre and ``inside``."""
     pts = points_with_flags(spark, folder).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    pts = pts.withColumn("distance_km", geodesic_km("latitude", "longitude", centre[0], centre[1]))
-    return pts.withColumn("inside", F.col("distance_km") <= F.lit(float(radius_km)))
+    return with_fence(pts, centre, radius_km)
 
 
 def geofence_points(spark: SparkSession, folder: str) -> DataFrame:

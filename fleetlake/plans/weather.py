@@ -10,6 +10,8 @@ bucketed ordered scan so a hot device is spread over its days.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 from fleetlake.functions.json_text import is_json
 from fleetlake.operators.ordered import day_bucket, with_last_non_null
 from fleetlake.plans.tracks import points_with_flags, refresh_points
-from fleetlake.session import reuse
+from fleetlake.session import job_folder, reuse
 from fleetlake.sources.tables import air_responses, weather_responses
 
 # Default lookup endpoints (current weather and air pollution).
@@ -318,7 +320,12 @@ def http_fetcher(api_key: str, timeout_s: float = 30.0):
     return fetch
 
 
-def _fetch_partitions(fetcher, min_interval_s: float):
+#: Answers lookup requests: given ``device``, ``time``, ``kind`` and ``url``, returns rows of ``RESPONSE_DDL``,
+#: with null status and body for a request that failed.
+Fetcher = Callable[[DataFrame], DataFrame]
+
+
+def _fetch_partitions(get, min_interval_s: float):
     import time as _time
 
     def run(batches):
@@ -331,9 +338,9 @@ def _fetch_partitions(fetcher, min_interval_s: float):
                     if wait > 0:
                         _time.sleep(wait)
                 try:
-                    status, body = fetcher(rec["url"])
-                except Exception as exc:  # an unreachable service is a failed lookup, not a failed job
-                    status, body = None, f"{type(exc).__name__}: {exc}"
+                    status, body = get(rec["url"])
+                except Exception:  # an unreachable service is a failed lookup, not a failed job
+                    status, body = None, None
                 last = _time.monotonic()
                 out.append(
                     {
@@ -350,21 +357,66 @@ def _fetch_partitions(fetcher, min_interval_s: float):
     return run
 
 
+def service_fetcher(get, min_interval_s: float = 0.0, senders: int | None = None) -> Fetcher:
+    """Ask an outside service through ``get(url) -> (status, body)``, such as ``http_fetcher``.
+
+    ``get`` adds the access key itself, so the key never becomes a column. Each
+    of the ``senders`` partitions fetches sequentially, ``min_interval_s``
+    apart, which bounds the request rate.
+    """
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        if senders:
+            requests = requests.repartition(senders, "device", "time")
+        return requests.mapInPandas(_fetch_partitions(get, min_interval_s), RESPONSE_DDL)
+
+    return fetch
+
+
+def replay_fetcher(weather: DataFrame, air: DataFrame) -> Fetcher:
+    """Answer from logged responses: the device's latest of the asked kind at or before the request.
+
+    Error answers are answers like any other. A request without one fails.
+    """
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        kinds = {"weather": weather, "air_quality": air}
+        asked = requests.select(F.col("device").alias("deviceId"), F.col("time").alias("timestamp"), "kind", F.lit(1).alias("asked"))
+        rows = asked
+        for kind, log in kinds.items():
+            answer = F.struct("status", "body", F.col("timestamp").alias("fetched_at"))
+            logged = _distinct_lookups(log).select("deviceId", "timestamp", F.lit(kind).alias("kind"), F.lit(0).alias("asked"), answer.alias("answer"))
+            rows = rows.unionByName(logged, allowMissingColumns=True)
+        rows = with_last_non_null(
+            rows, ["deviceId", "kind"], ["timestamp", "asked"], {"latest": F.col("answer")}, day_bucket("timestamp")
+        )
+        return rows.where(F.col("asked") == 1).select("deviceId", "timestamp", "kind", "latest.status", "latest.body", "latest.fetched_at")
+
+    return fetch
+
+
+def store_lookups(requests: DataFrame, fetcher: Fetcher, out: str) -> DataFrame:
+    """Send ``requests`` to ``fetcher`` and store status and body per request under ``out``.
+
+    Responses are written once and read back, so a reader never repeats a
+    request; failed lookups are stored like any other response.
+    """
+    fetcher(requests).write.mode("error").parquet(out)
+    return requests.sparkSession.read.parquet(out)
+
+
 def fetch_lookups(
-    requests: DataFrame, fetcher, out: str, min_interval_s: float = 0.0, senders: int | None = None
+    requests: DataFrame, get, out: str, min_interval_s: float = 0.0, senders: int | None = None
 ) -> DataFrame:
-    """Fetch every lookup request and store status and body per request under ``out``.
-
-    ``requests`` has device, time, kind and url (as ``lookup_requests``
-    builds them); ``fetcher(url) -> (status, body)`` adds the access key
-    itself, so the key never becomes a column. Each of the ``senders``
-    partitions fetches sequentially, ``min_interval_s`` apart, which bounds
-    the request rate. Responses are written once and read back, so a
-    recomputed partition never repeats a request; failed lookups are stored
-    like any other response.
+    """Fetch every lookup request from an outside service and store the responses under ``out``."""
+    return store_lookups(requests, service_fetcher(get, min_interval_s, senders), out)
+
+
+def lookup_fetch_replay(spark: SparkSession, folder: str, fetcher: Fetcher | None = None) -> DataFrame:
+    """Status and body of every lookup request, stored before anything reads them.
+
+    Without a ``fetcher`` the logged responses are replayed.
     """
-    if senders:
-        requests = requests.repartition(senders, "device", "time")
-    fetched = requests.mapInPandas(_fetch_partitions(fetcher, min_interval_s), RESPONSE_DDL)
-    fetched.write.mode("error").parquet(out)
-    return requests.sparkSession.read.parquet(out)
+    fetcher = fetcher or replay_fetcher(weather_responses(spark, folder), air_responses(spark, folder))
+    stored = store_lookups(lookup_requests(spark, folder), fetcher, job_folder(spark, "lookup_fetch_replay"))
+    return stored.select(F.col("deviceId").alias("device"), F.col("timestamp").alias("time"), "kind", "status", "body")

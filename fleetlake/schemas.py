@@ -43,13 +43,6 @@ WIDE_WEATHER_DDL = (
     "airQualityIndex double"
 )
 
-# Body fields read from logged lookup responses.
-WEATHER_BODY_DDL = (
-    "main struct<temp:double, humidity:double>, weather array<struct<main:string>>, "
-    "wind struct<speed:double>"
-)
-AIR_BODY_DDL = "list array<struct<main:struct<aqi:double>>>"
-
 # Raw message log (broker records).
 MESSAGE_LOG_DDL = (
     "key binary, value binary, topic string, partition int, offset bigint, "
