@@ -119,12 +119,6 @@ class TopicRegistry:
     def topic(self, feed: str) -> str:
         return self.topics[feed]
 
-    def feed_of(self, topic: str) -> str:
-        for name, value in self.topics.items():
-            if value == topic:
-                return name
-        raise KeyError(topic)
-
     def live(self) -> dict[str, str]:
         return {name: self.topics[name] for name in LIVE_FEEDS}
 
