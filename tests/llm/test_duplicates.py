@@ -103,3 +103,14 @@ def test_shared_passages(spark):
     assert (found[3].match_id, found[3].first_word, found[3].end_word) == (1, 30, 109)
     assert found[3].similarity > 0.95
     assert shared_passages(_docs(spark, rows).limit(0)).count() == 0
+
+
+def _spans(spark, rows):
+    return sorted((r.doc_id, r.match_id, r.first_word, r.end_word) for r in shared_passages(_docs(spark, [(i, " ".join(w)) for i, w in rows])).collect())
+
+
+def test_a_passage_whose_halves_stand_in_other_documents(spark):
+    passage = _words(60, 20)
+    parts = [passage[:30], passage[30:], passage, *[passage[:30], passage[30:]] * 3, passage]
+    rows = [(i, _words(40, 100 + i) + part + _words(40, 200 + i)) for i, part in enumerate(parts)]
+    assert _spans(spark, rows) == [(9, 2, 40, 100)]
