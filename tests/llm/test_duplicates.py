@@ -114,3 +114,14 @@ def test_a_passage_whose_halves_stand_in_other_documents(spark):
     parts = [passage[:30], passage[30:], passage, *[passage[:30], passage[30:]] * 3, passage]
     rows = [(i, _words(40, 100 + i) + part + _words(40, 200 + i)) for i, part in enumerate(parts)]
     assert _spans(spark, rows) == [(9, 2, 40, 100)]
+
+
+def test_passages_with_scattered_changes(spark):
+    rng, rows = random.Random(21), []
+    for i in range(90):
+        passage = _words((50, 75, 100)[i % 3], 300 + i)
+        changed = passage[:]
+        for k in rng.sample(range(1, len(passage) - 1), len(passage) * (10, 15, 20)[i // 3 % 3] // 100):
+            changed[k] = f"new{k}"
+        rows += [(i, _words(60, 400 + i) + passage + _words(60, 500 + i)), (1000 + i, _words(60, 600 + i) + changed + _words(60, 700 + i))]
+    assert {(doc, match) for doc, match, _, _ in _spans(spark, rows)} == {(1000 + i, i) for i in range(90)}
