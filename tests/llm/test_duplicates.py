@@ -125,3 +125,9 @@ def test_passages_with_scattered_changes(spark):
             changed[k] = f"new{k}"
         rows += [(i, _words(60, 400 + i) + passage + _words(60, 500 + i)), (1000 + i, _words(60, 600 + i) + changed + _words(60, 700 + i))]
     assert {(doc, match) for doc, match, _, _ in _spans(spark, rows)} == {(1000 + i, i) for i in range(90)}
+
+
+def test_two_passages_far_apart(spark):
+    first, second = _words(100, 30), _words(60, 31)
+    rows = [(1, first + _words(100, 32) + second), (2, first + _words(100, 33) + second)]
+    assert _spans(spark, rows) == [(2, 1, 0, 100), (2, 1, 200, 260)]
