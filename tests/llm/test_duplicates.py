@@ -131,3 +131,12 @@ def test_two_passages_far_apart(spark):
     first, second = _words(100, 30), _words(60, 31)
     rows = [(1, first + _words(100, 32) + second), (2, first + _words(100, 33) + second)]
     assert _spans(spark, rows) == [(2, 1, 0, 100), (2, 1, 200, 260)]
+
+
+def test_every_copy_of_a_passage_in_a_document(spark):
+    notice = _words(60, 40)
+    rows = [
+        (1, _words(50, 41) + notice), (2, notice + _words(90, 42) + notice + _words(90, 43) + notice),
+        (3, ["again"] * 80), (4, _words(20, 44) + ["again"] * 80),
+    ]
+    assert _spans(spark, rows) == [(2, 1, 0, 60), (2, 1, 150, 210), (2, 1, 300, 360), (4, 3, 20, 100)]
