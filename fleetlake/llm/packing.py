@@ -29,8 +29,9 @@ from fleetlake.sources.tables import read_table
 
 #: Closes every document.
 END_ID = 1
+_END = np.array([END_ID], np.uint32)
 #: Examples a task holds back to choose from.
-POOL = 1024
+POOL = 512
 _PIECES = "example_id long, start long, length long, example_tokens long, sequence_id long, offset long, ids binary"
 #: A place where no piece of the encoding can cross: between another character and a blank.
 _SAFE_CUT = re.compile(r"[^\s](?= )")
@@ -64,69 +65,70 @@ class _Packer:
     keys: list = field(default_factory=list)
     sizes: list[int] = field(default_factory=list)
     ids: list[np.ndarray] = field(default_factory=list)  # at least those still to place
-    rest: np.ndarray = field(default_factory=lambda: np.zeros((0, 2), np.int64))  # tokens and loss-bearing tokens still to place
+    tokens: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # still to place
+    loss: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # those of them that bear loss
     rows: list[tuple] = field(default_factory=list)
 
     def _place(self, at: int, size: int, offset: int) -> None:
         """Put the next ``size`` tokens of a waiting example into the open sequence."""
-        rest = int(self.rest[at, 0])
-        piece = self.ids[at][len(self.ids[at]) - rest :][:size]
-        self.rows.append((self.keys[at], self.sizes[at] - rest, size, self.sizes[at], self.next_sequence, offset, piece.astype("<u4").tobytes()))
-        self.rest[at, 0] -= size
-        self.rest[at, 1] = min(self.rest[at])
+        rest, ids = int(self.tokens[at]), self.ids[at]
+        piece = ids[len(ids) - rest :][:size].astype("<u4").tobytes()
+        self.rows.append((self.keys[at], self.sizes[at] - rest, size, self.sizes[at], self.next_sequence, offset, piece))
+        self.tokens[at] = rest - size
+        self.loss[at] = min(self.loss[at], rest - size)
+
+    def _head(self, at: int, room: int, loss_room: int) -> int:
+        """How many of an example's next tokens fit: those without loss come first."""
+        return int(min(self.tokens[at], room, loss_room + self.tokens[at] - self.loss[at]))
 
     def add(self, examples: list[tuple]) -> None:
         """Take in ``(key, ids, loss-bearing tokens)``; what no sequence can hold whole is cut to full ones at once."""
-        first = len(self.ids)
+        first, room, loss_room = len(self.ids), self.limits.tokens, self.limits.loss_tokens
         self.keys += [key for key, _, _ in examples]
         self.ids += [ids for _, ids, _ in examples]
         self.sizes += [len(ids) for _, ids, _ in examples]
-        self.rest = np.concatenate([self.rest, np.array([(len(ids), min(loss, len(ids))) for _, ids, loss in examples], np.int64).reshape(-1, 2)])
-        room = np.array([self.limits.tokens, self.limits.loss_tokens])
-        for at in first + np.flatnonzero((self.rest[first:] > room).any(axis=1)):
-            while (self.rest[at] > room).any():
-                self._place(at, self._head(at, room), 0)
+        self.tokens = np.array(self.tokens.tolist() + self.sizes[first:], np.int64)
+        self.loss = np.minimum(np.array(self.loss.tolist() + [loss for _, _, loss in examples], np.int64), self.tokens)
+        for at in np.flatnonzero((self.tokens > room) | (self.loss > loss_room)):
+            while self.tokens[at] > room or self.loss[at] > loss_room:
+                self._place(at, self._head(at, room, loss_room), 0)
                 self.next_sequence += 1
-            self.ids[at] = self.ids[at][-self.rest[at, 0] :].copy()
-
-    def _head(self, at: int, room: np.ndarray) -> int:
-        """How many of an example's next tokens fit: those without loss come first."""
-        tokens, loss = self.rest[at]
-        return int(min(tokens, room[0], room[1] + tokens - loss))
+            self.ids[at] = self.ids[at][-self.tokens[at] :].copy()
 
     def pack(self, keep: int) -> None:
         """Close sequences until no more than ``keep`` examples wait."""
-        waiting = np.flatnonzero(self.rest[:, 0])
-        size = np.array([self.limits.tokens, self.limits.loss_tokens])
-        while len(waiting) > keep:
-            room = size.copy()
-            total = int(self.rest[waiting, 0].sum())
-            if self.fill and total < room[0]:  # the last tokens: a power of two needs no padding
-                room[0] = 1 << (total.bit_length() - 1)
-            offset = 0
+        waiting, total = len(self.ids), int(self.tokens.sum())
+        needs, loss_needs = self.tokens.copy(), self.loss.copy()
+        placed = self.limits.tokens + 1  # as the need of an example that waits no longer: it never fits
+        while waiting > keep:
+            room, loss_room, offset = self.limits.tokens, self.limits.loss_tokens, 0
+            if self.fill and total < room:  # the last tokens: a power of two needs no padding
+                room = 1 << (total.bit_length() - 1)
             for _ in range(self.limits.segments):
-                needs = self.rest[waiting]
-                fits = (needs <= room).all(axis=1)
-                if not fits.any() and not (self.fill and room[0]):
-                    break
-                # the segment every example needs adds the same to all products
-                product = needs @ (room / size**2)
-                best = int(np.argmax(np.where(fits, product, -1.0) if fits.any() else product))
-                at = waiting[best]
-                length = self._head(at, room)
+                # the segment that every example needs adds the same to all products
+                product = needs * (room / self.limits.tokens**2) + loss_needs * (loss_room / self.limits.loss_tokens**2)
+                fitting = np.where((needs <= room) & (loss_needs <= loss_room), product, -1.0)
+                at = int(fitting.argmax())
+                if fitting[at] < 0:
+                    if not self.fill:
+                        break
+                    at = int(np.where(needs < placed, product, -1.0).argmax())
+                length = self._head(at, room, loss_room)
                 if not length:
                     break
-                before = self.rest[at].copy()
+                bearing = int(self.loss[at])
                 self._place(at, length, offset)
-                offset += length
-                room -= before - self.rest[at]
-                if not self.rest[at, 0]:
-                    waiting = np.delete(waiting, best)
-                if not room[0] or not len(waiting):
+                offset, room, loss_room, total = offset + length, room - length, loss_room - bearing + int(self.loss[at]), total - length
+                needs[at], loss_needs[at] = self.tokens[at], self.loss[at]
+                if not needs[at]:
+                    needs[at] = placed
+                    waiting -= 1
+                if not room or not waiting:
                     break
             self.next_sequence += 1
-        self.keys, self.sizes, self.ids = ([of[i] for i in waiting] for of in (self.keys, self.sizes, self.ids))
-        self.rest = self.rest[waiting]
+        left = np.flatnonzero(self.tokens)
+        self.keys, self.sizes, self.ids = ([of[i] for i in left] for of in (self.keys, self.sizes, self.ids))
+        self.tokens, self.loss = self.tokens[left], self.loss[left]
 
     def take(self) -> pd.DataFrame:
         """The pieces placed since the last call."""
@@ -196,7 +198,7 @@ def _documents(frames: Iterator[pd.DataFrame], bpe: ByteBpe) -> Iterator[list[tu
         encoded = (ids for block in blocks(p for of in parts for p in of) for ids in bpe.encode(block))
         out = []
         for key, of in zip(_optional(frame["example_id"]), parts):
-            ids = np.concatenate([*(next(encoded) for _ in of), [END_ID]]).astype(np.uint32)
+            ids = np.concatenate([*(next(encoded) for _ in of), _END])
             out.append((key, ids, len(ids)))
             if len(out) == POOL:
                 yield out
