@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,11 +25,13 @@ from fleetlake.sources.tables import read_table
 #: Every share of the vocabulary is a whole number of this many parts, so that all arithmetic is exact.
 PARTS = 1_000_000_000
 #: Term counts held by a task before they are handed on.
-HELD_TERMS = 300_000
+HELD_TERMS = 500_000
 #: Bytes of a long text that are cut into terms at once.
 SLICE = 1 << 20
 #: Counts held by one block of the vocabulary (entries times sources).
-BLOCK_CELLS = 1 << 21
+BLOCK_CELLS = 1 << 19
+#: Sources of all languages that are sent to every executor; more are joined by shuffles.
+SENT_GROUPS = 50_000
 
 #: Terms are runs of ASCII letters, taken in lower case, and bytes of other characters.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -47,26 +50,27 @@ def _slices(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
-def _count_terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term, summed over as many documents as fit in memory."""
     sums: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
-    def flush() -> Iterator[pd.DataFrame]:
+    def flush() -> Iterator[pa.RecordBatch]:
         for (lang, source), (counts, documents) in sums.items():
-            yield pd.DataFrame({
-                "lang": lang, "source": source, "term": [t.decode() for t in counts],
-                "n": np.fromiter(counts.values(), np.int64, len(counts)), "documents": np.fromiter(map(documents.__getitem__, counts), np.int64, len(counts)),
-            })
+            size = len(counts)
+            yield pa.RecordBatch.from_arrays([
+                pa.repeat(lang, size), pa.repeat(source, size), pa.array(list(counts), pa.binary()).cast(pa.string()),
+                pa.array(np.fromiter(counts.values(), np.int64, size)), pa.array(np.fromiter(map(documents.__getitem__, counts), np.int64, size)),
+            ], ["lang", "source", "term", "n", "documents"])
         sums.clear()
 
     held = 0
-    for frame in frames:
-        for lang, source, text in zip(frame["lang"], frame["source"], frame["text"]):
+    for batch in batches:
+        for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
             counts, documents = sums.setdefault((lang, source), (Counter(), Counter()))
             before = len(counts)
-            seen: set[bytes] = {b""}  # the empty term marks the group, which may have no other
+            seen: set[bytes] = {b""}  # the empty term marks the source, which may have no other
             counts[b""] += 0
-            for terms in _slices(text.encode("utf-8").translate(_TERM_BYTES)):
+            for terms in _slices(text.translate(_TERM_BYTES)):
                 counts.update(terms)
                 seen.update(terms)
             documents.update(seen)
@@ -80,7 +84,9 @@ def _count_terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _share(n: Column, total: Column, terms: Column) -> Column:
     """1 + floor(PARTS * (n + 1) / (total + terms)), in whole numbers of any size."""
     wide = ((n + 1).cast("decimal(19,0)") * F.lit(PARTS).cast("decimal(10,0)")).cast("decimal(38,0)")
-    return F.lit(1) + F.call_function("div", wide, (total + terms).cast("decimal(38,0)"))
+    exact = F.call_function("div", wide, (total + terms).cast("decimal(38,0)"))
+    fits = n < (1 << 63) // PARTS - 1  # in 64 bits, which is several times faster
+    return F.lit(1) + F.when(fits, F.call_function("div", (n + 1) * PARTS, total + terms)).otherwise(exact)
 
 
 def _shares(counts: np.ndarray, total: int, terms: int) -> np.ndarray:
@@ -144,32 +150,30 @@ def source_divergence(docs: DataFrame, least_documents: int = 3, top_terms: int
     source known; an empty table gives no rows; other columns are ignored.
     """
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
-    counted = docs.select(text("lang"), text("source"), text("text")).mapInPandas(
+    counted = docs.select(text("lang"), text("source"), F.encode(text("text"), "UTF-8").alias("text")).mapInArrow(
         _count_terms, "lang string, source string, term string, n long, documents long"
     )
-    sums = reuse(counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
-
-    # one row per term of the vocabulary, with all its uses: as many as the language has sources
-    used = F.collect_list(F.struct("source", "n"))
+    # dealt out by term once, for both sums; a term's uses are at most as many as the language has sources
+    sums = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     vocabulary = reuse(
-        sums.where("term != ''").groupBy("lang", "term")
-        .agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"), F.sort_array(used).alias("uses"))
-        .where(F.col("documents") >= least_documents).drop("documents")
+        sums.groupBy("lang", "term")
+        .agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("uses"))
+        .where((F.col("documents") >= least_documents) | (F.col("term") == "")).drop("documents")
     )
+    kept = vocabulary.where("term != ''")
     uses = vocabulary.select("lang", "term", "lang_n", F.inline("uses"))
-    languages = vocabulary.groupBy("lang").agg(F.count(F.lit(1)).alias("vocabulary"), F.sum("lang_n").alias("lang_total"))
-    totals = uses.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    of_language = Window.partitionBy("lang")
     groups = reuse(
-        sums.where("term = ''").select("lang", "source")
-        .join(totals, ["lang", "source"], "left").join(languages, "lang", "left").fillna(0, ["total", "vocabulary", "lang_total"])
-        .withColumn("sources", F.count(F.lit(1)).over(Window.partitionBy("lang")))
+        uses.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+        .join(kept.groupBy("lang").agg(F.count(F.lit(1)).alias("vocabulary")), "lang", "left").fillna(0, ["vocabulary"])
+        .withColumn("lang_total", F.sum("total").over(of_language)).withColumn("sources", F.count(F.lit(1)).over(of_language))
     )
+    known = F.broadcast(groups) if groups.count() <= SENT_GROUPS else groups
 
-    sizes = groups.groupBy("lang").agg(F.first("vocabulary").alias("vocabulary"), F.first("sources").alias("sources"))
     blocks = F.ceil(F.col("vocabulary") * F.col("sources") / BLOCK_CELLS)
     entries = (
-        vocabulary.groupBy("lang", "uses").agg(F.count(F.lit(1)).alias("terms"))
-        .join(sizes.select("lang", blocks.alias("blocks")), "lang")
+        kept.groupBy("lang", "uses").agg(F.count(F.lit(1)).alias("terms"))
+        .join(known.select("lang", blocks.alias("blocks")).distinct(), "lang")
         .select("lang", F.pmod(F.xxhash64("uses"), "blocks").alias("block"), "uses", "terms")
     )
     columns = groups.withColumnRenamed("lang", "language").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(blocks, F.lit(1)) - 1)))
@@ -190,7 +194,7 @@ def source_divergence(docs: DataFrame, least_documents: int = 3, top_terms: int
 
     p, q = F.col("p"), F.col("q")
     terms = (
-        uses.join(groups, ["lang", "source"])
+        uses.where("n > 0").join(known, ["lang", "source"])
         .select("lang", "source", F.col("term").alias("item"),
                 _share(F.col("n"), F.col("total"), F.col("vocabulary")).alias("p"), _share(F.col("lang_n"), F.col("lang_total"), F.col("vocabulary")).alias("q"))
         .where("p > q").select("lang", "source", "item", F.expr("(p - q) * (p - q) div q").alias("value"))

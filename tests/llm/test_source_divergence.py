@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fleetlake.llm import source_divergence as module
@@ -65,12 +65,14 @@ def test_equals_counting_term_by_term(spark):
 
 
 def test_small_slices_and_blocks_change_nothing(spark, monkeypatch):
-    for name, value in (("SLICE", 7), ("HELD_TERMS", 20), ("BLOCK_CELLS", 100)):
+    for name, value in (("SLICE", 7), ("HELD_TERMS", 20), ("BLOCK_CELLS", 100), ("SENT_GROUPS", 0)):
         monkeypatch.setattr(module, name, value)
     slices = list(module._slices(b"aa bbbbbbbbbbbb cc d " * 3))
     assert len(slices) > 3 and sum(slices, []) == [b"aa", b"bbbbbbbbbbbb", b"cc", b"d"] * 3
-    frames = list(module._count_terms(iter([pd.DataFrame(_rows(), columns=["text", "lang", "source"]).fillna("")])))
-    assert sum(f["n"].sum() for f in frames) == sum(len(TERM.findall(r[0] or "")) for r in _rows())
+    texts = pa.table({"lang": [r[1] or "" for r in _rows()], "source": [r[2] or "" for r in _rows()], "text": [(r[0] or "").encode() for r in _rows()]})
+    frames = list(module._count_terms(iter(texts.to_batches(50))))
+    assert len(frames) > 100
+    assert sum(sum(f["n"].to_pylist()) for f in frames) == sum(len(TERM.findall(r[0] or "")) for r in _rows())
     docs = spark.createDataFrame(_rows(), "text string, lang string, source string")
     assert sorted(map(tuple, module.source_divergence(docs).collect())) == _expected(_rows())
 
