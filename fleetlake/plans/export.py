@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.encode import encode_rows, json_object, time_text
-from fleetlake.functions.location import flatten_location, location_value, pack_location
+from fleetlake.functions.location import flatten_location, location_value, pack_location, parse_location
 from fleetlake.operators.decode import decoded_struct
 from fleetlake.operators.ordered import day_bucket, running_count
 from fleetlake.plans.tracks import fence_points, suspension_records
@@ -208,7 +208,7 @@ def vehicle_messages(vehicles: DataFrame, topic: str = "vehicle_data") -> DataFr
     rows = vehicles.where(F.col("id").isNotNull())
     fields = {c: F.col(c) for c in FEEDS["vehicle"].columns}
     fields["timestamp"] = time_text(F.col("timestamp"))
-    fields["location"] = location_value(F.col("location"))
+    fields["location"] = parse_location(F.col("location"))  # both keys, or null for text that is no object
     return encode_rows(rows, topic, F.col("id"), fields)
 
 

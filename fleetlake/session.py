@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects. Event times are UTC, so the session zone is
 # pinned; AQE re-plans shuffles at runtime (coalescing small partitions and
-# splitting skewed join partitions).
+# splitting skewed join partitions). A JSON object may repeat a key: decoding takes
+# the last value that fits its column, and the type check (VARIANT) judges the last.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
