@@ -78,6 +78,15 @@ def _extension(point, ext_ns: str, tag: str):
     return ext.find(_q(ext_ns, tag))
 
 
+def point_fields(point, ext_ns: str) -> tuple:
+    """The fields of one ``trkpt`` element as text, and whether it has a speed."""
+    speed, length = _extension(point, ext_ns, "speed"), _extension(point, ext_ns, "length")
+    return (
+        point.get("lat"), point.get("lon"), _text(point.find(_q(GPX_NS, "ele"))), _text(point.find(_q(GPX_NS, "time"))),
+        _text(speed), _text(length), speed is not None,
+    )
+
+
 def _point_rows(file_name: str, root, ext_ns: str) -> list[tuple]:
     rows: list[tuple] = []
     if root is None or root.tag != _q(GPX_NS, "gpx"):
@@ -87,24 +96,7 @@ def _point_rows(file_name: str, root, ext_ns: str) -> list[tuple]:
         device = _text(name)
         for si, seg in enumerate(trk.findall(_q(GPX_NS, "trkseg"))):
             for pi, pt in enumerate(seg.findall(_q(GPX_NS, "trkpt"))):
-                speed = _extension(pt, ext_ns, "speed")
-                length = _extension(pt, ext_ns, "length")
-                rows.append(
-                    (
-                        file_name,
-                        ti,
-                        si,
-                        pi,
-                        device,
-                        pt.get("lat"),
-                        pt.get("lon"),
-                        _text(pt.find(_q(GPX_NS, "ele"))),
-                        _text(pt.find(_q(GPX_NS, "time"))),
-                        _text(speed),
-                        _text(length),
-                        speed is not None,
-                    )
-                )
+                rows.append((file_name, ti, si, pi, device, *point_fields(pt, ext_ns)))
     return rows
 
 
@@ -159,7 +151,11 @@ def track_points(docs: DataFrame, ext_ns: str = TRACK_EXT_NS) -> DataFrame:
     Times honour ``Z`` and offsets. ``has_speed`` tells whether the point has
     a speed element in the extension namespace.
     """
-    raw = raw_points(docs, ext_ns)
+    return typed_points(raw_points(docs, ext_ns))
+
+
+def typed_points(raw: DataFrame) -> DataFrame:
+    """Points as text fields (``RAW_POINT_DDL``) with numbers and times."""
     return raw.select(
         "file_name",
         "track_idx",
