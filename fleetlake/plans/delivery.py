@@ -42,7 +42,7 @@ def _same_batch(a: DataFrame, b: DataFrame):
 
 
 def push_undelivered(
-    batches: DataFrame, sender: Callable[[str, str], int], ledger: str, min_interval_s: float = 0.0, posts_per_task: int = 1
+    batches: DataFrame, sender: Callable[[str, str], int], ledger: str, min_interval_s: float = 0.0, posts_per_task: int = 10
 ) -> None:
     """Post each of ``batches`` that has no success in the ``ledger`` folder, and record every answer there.
 
@@ -52,7 +52,8 @@ def push_undelivered(
     whose payload has changed counts as a new one. After each post a task waits
     ``min_interval_s``. If the run is killed, at most the posts of the tasks
     then running (``posts_per_task`` each) are unrecorded; they are posted
-    again under the same id. One run at a time may use a ledger.
+    again under the same id. With 1 each answer is recorded at once, at the cost
+    of a task for each batch. One run at a time may use a ledger.
     """
     known = _with_digest(batches)
     done = read_ledger(batches, ledger).where(F.col("status") == SUCCESS).select("deviceId", "batch_no", "payload_sha256").distinct()

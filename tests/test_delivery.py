@@ -67,7 +67,7 @@ def test_a_killed_run_goes_on_without_posting_confirmed_batches_again(spark, tmp
         return 200
 
     with pytest.raises(Exception):
-        push_undelivered(batches, _sender(before, dies), ledger)
+        push_undelivered(batches, _sender(before, dies), ledger, posts_per_task=1)
     confirmed = read_ledger(batches, ledger).count()
     assert confirmed >= 15
     push_undelivered(batches, _sender(after, lambda n: 200), ledger)
