@@ -8,7 +8,7 @@ it; the streaming jobs in ``fleetlake.streaming`` land the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.json_text import is_json, iso_time, parse_object
@@ -139,21 +139,16 @@ def schema_drift_report(spark: SparkSession, folder: str, topics: TopicRegistry
     )
 
 
-def feed_quality_hourly(
-    spark: SparkSession, folder: str, delay_seconds: int = WATERMARK_SECONDS
-) -> DataFrame:
-    """Hourly health per topic: volume, undecodable payloads, missing times, late rows, worst delay."""
-    log = message_log(spark, folder)
-    ok = decodable(F.col("value"))
+def message_quality(messages: DataFrame, by: dict[str, Column], delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """Volume, undecodable payloads, missing event times, late rows and worst delay, for each group of messages."""
     et = event_time(F.col("value"))
-    rows = log.select(
-        "topic",
-        F.date_trunc("hour", "timestamp").alias("hour"),
-        ok.alias("ok"),
+    rows = messages.select(
+        *[column.alias(name) for name, column in by.items()],
+        decodable(F.col("value")).alias("ok"),
         et.alias("et"),
         ((F.unix_micros("timestamp") - F.unix_micros(et)) / F.lit(1e6)).alias("delay"),
     )
-    return rows.groupBy("topic", "hour").agg(
+    return rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(~F.col("ok"), 1)).alias("undecodable"),
         F.count(F.when(F.col("ok") & F.col("et").isNull(), 1)).alias("no_event_time"),
@@ -162,6 +157,14 @@ def feed_quality_hourly(
     )
 
 
+def feed_quality_hourly(
+    spark: SparkSession, folder: str, delay_seconds: int = WATERMARK_SECONDS
+) -> DataFrame:
+    """Hourly health per topic: volume, undecodable payloads, missing times, late rows, worst delay."""
+    hour = F.date_trunc("hour", "timestamp")
+    return message_quality(message_log(spark, folder), {"topic": F.col("topic"), "hour": hour}, delay_seconds)
+
+
 def broker_lag_percentiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p95/p99 of delivery lag (broker time minus event time) per topic.
 

@@ -2,9 +2,8 @@
 
 A file stream remembers which files it has seen, so each call takes in only new
 ones, oldest first, and a restarted call goes on where the last one stopped.
-Each micro-batch writes to a folder of its own below ``<root>/batches/<number>``,
-first the points and then the list of its files, whose ``_SUCCESS`` file makes
-the batch count. What an interrupted attempt wrote is never read.
+Each micro-batch writes first its points and then the list of its files, which
+makes it count (``streaming.batches``).
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql.window import Window
 from fleetlake.session import _fs_path, configure, list_folder, path_exists, reuse
 from fleetlake.sources.gpx import POINT_COLUMNS, typed_points
 from fleetlake.sources.gpx_files import parse_files
+from fleetlake.streaming.batches import finished, new_attempt, read_part
 
 #: Columns of Spark's listing of binary files.
 _LISTING_DDL = "path string, modificationTime timestamp, length long, content binary"
@@ -30,30 +30,14 @@ POINTS_DDL = (
 FILES_DDL = "file_name string, modified_at timestamp, size long, digest string, landed boolean, reason string"
 
 
-def _finished(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """The first finished attempt of each micro-batch."""
-    folders = []
-    batches = posixpath.join(root, "batches")
-    for number in sorted(map(int, list_folder(spark, batches))):
-        if before is None or number < before:
-            attempts = [posixpath.join(batches, str(number), a) for a in sorted(list_folder(spark, posixpath.join(batches, str(number))))]
-            folders += [a for a in attempts if path_exists(spark, posixpath.join(a, "files", "_SUCCESS"))][:1]
-    return folders
-
-
-def _read(spark: SparkSession, folders: list[str], part: str, schema: str) -> DataFrame:
-    paths = [posixpath.join(folder, part) for folder in folders]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
 def ride_points(spark: SparkSession, root: str) -> DataFrame:
     """The points of all rides taken in so far."""
-    return _read(spark, _finished(spark, root), "points", POINTS_DDL)
+    return read_part(spark, finished(spark, root, "files"), "points", POINTS_DDL)
 
 
 def taken_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file taken in so far: whether its ride landed, and the ``reason`` if not."""
-    files = _read(spark, _finished(spark, root), "files", FILES_DDL)
+    files = read_part(spark, finished(spark, root, "files"), "files", FILES_DDL)
     notes = posixpath.join(root, "empty")
     calls = [posixpath.join(notes, c) for c in list_folder(spark, notes) if path_exists(spark, posixpath.join(notes, c, "_SUCCESS"))]
     return files.unionByName(spark.read.schema(FILES_DDL).parquet(*calls)) if calls else files
@@ -74,19 +58,19 @@ def _note_empty(spark: SparkSession, names: list[str], root: str) -> None:
 def _land(listed: DataFrame, number: int, folder: str, root: str) -> None:
     """Land the rides of one micro-batch of files."""
     spark = listed.sparkSession
-    if any(f"/batches/{number}/" in a for a in _finished(spark, root)):
+    if number in finished(spark, root, "files"):
         return
     listed = reuse(listed)
     parsed = reuse(parse_files(spark, [r.path for r in listed.select("path").collect()]))  # at most max_files
     names = listed.select("uri", F.substring("path", len(folder) + 2, 1 << 20).alias("file_name"), "modified_at", "size")
     closed = parsed.where("track_idx is null").select(F.col("path").alias("uri"), "error", "digest", "late_names")
-    known = _read(spark, _finished(spark, root, before=number), "files", FILES_DDL).where("landed").select("digest", F.lit(True).alias("known"))
+    known = read_part(spark, finished(spark, root, "files", before=number), "files", FILES_DDL).where("landed").select("digest", F.lit(True).alias("known"))
     whole = F.col("error").isNull()
     first = F.row_number().over(Window.partitionBy("digest", whole).orderBy("modified_at", "file_name")) == 1
     reason = F.coalesce("error", F.when(F.col("known") | ~first, "same content as an earlier file"))
     judged = reuse(names.join(closed, "uri").join(known, "digest", "left").withColumn("reason", reason).withColumn("landed", F.col("reason").isNull()))
 
-    attempt = posixpath.join(root, "batches", str(number), uuid.uuid4().hex)
+    attempt = new_attempt(root, number)
     rides = judged.where("landed").select("uri", F.col("file_name").alias("name"), "late_names")
     points = parsed.where("track_idx is not null").drop("error", "digest", "late_names").withColumnRenamed("path", "uri")
     raw = points.join(rides, "uri").withColumnRenamed("name", "file_name")
