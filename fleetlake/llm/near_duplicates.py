@@ -141,6 +141,18 @@ def _block_links(percent: int):
     return run
 
 
+def _by_band(rows: DataFrame, of_bands: DataFrame) -> DataFrame:
+    """Join by ``band``, with a second key that gives both sides their own exchange: only then can Spark split a large bucket."""
+    spot = F.xxhash64("band")
+    return rows.withColumn("spot", spot).join(of_bands.withColumn("spot", spot), ["spot", "band"]).drop("spot")
+
+
+def _node_sets(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of the texts of ``nodes``; rows that repeat a document give one set."""
+    rows = texts.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi").dropDuplicates(["node", "text"])
+    return rows.mapInPandas(_sets(words), "node long, items binary")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document with its group of near-duplicates.
 
@@ -159,23 +171,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = reuse(texts.mapInPandas(_sign(words), "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>"))
     key = ["n_shingles", "d1", "d2"]
-    full = signed.where("n_shingles > 0")
-    nodes = reuse(full.groupBy(*key).agg(F.min("doc_id").alias("node")))
+    # equal sets have equal bands, so any row of a set can give them
+    nodes = reuse(signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
 
-    # one row of bands for each distinct set, then the buckets that hold more than one
-    banded = (
-        full.join(nodes.withColumnRenamed("node", "doc_id"), [*key, "doc_id"], "left_semi")
-        .select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
-    )
+    # the buckets that hold more than one set, each with its smallest node
+    banded = nodes.where("node is not null").select("node", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    members = reuse(banded.join(hubs.select("band", "hub"), "band").where("node != hub").distinct())
+    members = reuse(_by_band(banded, hubs.select("band", "hub")).where("node != hub"))
 
     pairs = reuse(members.select("hub", "node").distinct())
-    involved = pairs.select("node").union(pairs.select("hub")).distinct()
-    sets = reuse(
-        texts.withColumnRenamed("doc_id", "node").join(involved, "node", "left_semi")
-        .mapInPandas(_sets(words), "node long, items binary")
-    )
+    sets = reuse(_node_sets(texts, pairs.select("node").union(pairs.select("hub")).distinct(), words))
 
     overlap = F.pandas_udf(_overlap, "long")
     size = (F.length("x.items") + F.length("y.items")) / 8
@@ -213,7 +218,7 @@ def _between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, perc
     )
     sizes = placed.join(once.select("band"), "band", "left_semi").groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n_right"), F.max("n").alias("n_main"))
-    rows = placed.join(main, "band").select(
+    rows = _by_band(placed, main).select(
         "band", "node", "component", "main",
         F.ceil((F.col("n_right") - F.col("n_main")) / LEFT_BLOCK).cast("int").alias("lefts"),
         F.ceil(F.col("n_right") / RIGHT_BLOCK).cast("int").alias("rights"),

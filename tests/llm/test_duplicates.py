@@ -5,7 +5,7 @@ import random
 
 from fleetlake.llm.exact_duplicates import exact_duplicates
 from fleetlake.llm.graph import components
-from fleetlake.llm.near_duplicates import near_duplicates
+from fleetlake.llm.near_duplicates import _node_sets, near_duplicates
 from fleetlake.llm.shared_passages import shared_passages
 
 SCHEMA = "doc_id long, text string, component_id string, band int"  # the last two clash with inner names
@@ -69,6 +69,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(_docs(spark, rows).limit(0)).count() == 0
 
 
+def test_repeated_rows_are_compared_once(spark):
+    text = _words(100, 6)
+    rows = [(1, " ".join(text)), (2, " ".join(text[:-1]))] * 200
+    docs = _docs(spark, rows)
+    assert _node_sets(docs.select("doc_id", "text"), spark.createDataFrame([(1,), (2,)], "node long"), 4).count() == 2
+    found = near_duplicates(docs, words=4).collect()
+    assert sorted(map(tuple, found)) == sorted([(1, 97, 1, True), (2, 96, 1, False)] * 200)
+
+
 def test_a_chain_of_near_duplicates_is_one_group(spark):
     # each text differs a little from the one before, and the ends have little in common
     text, rows = _words(100, 5), []
