@@ -24,7 +24,6 @@ from fleetlake.sources.tables import table_path
 from fleetlake.streaming.sources import TopicSource, broker_source, log_source, message_stream
 
 WATERMARK = "2 minutes"
-FILES_PER_DATE = 8
 
 
 def decoded_stream(
@@ -94,8 +93,9 @@ def land_feed(
     parts = None
     if by_event_date:
         rows = rows.withColumn("event_date", F.to_date("timestamp"))
-        # Without this every task would write a file for every date it meets.
-        rows = rows.repartition("event_date", F.pmod(F.xxhash64("id"), F.lit(FILES_PER_DATE)))
+        # Without this every task would write a file for every date it meets. A
+        # large date is split over as many tasks as its size asks for.
+        rows = rows.hint("rebalance", "event_date")
         parts = ["event_date"]
     out, ckpt = posixpath.join(root, "data"), posixpath.join(root, "checkpoint")
     query = start_parquet(rows, out, ckpt, partition_by=parts, available_now=available_now, processing_time=processing_time)

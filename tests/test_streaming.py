@@ -149,6 +149,21 @@ def test_stateful_restart_resumes_state(spark):
     assert expected == [1, 11, 21, 33, 45] and got == expected
 
 
+@pytest.mark.parametrize("size, files", [("64m", range(1, 2)), ("2k", range(4, 100))])
+def test_a_large_date_is_written_by_more_tasks(spark, size, files):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    log = write_log(spark, [[gps_message(500 * k + i, "d", i / 60) for i in range(500)] for k in range(8)])
+    spark.conf.set(setting, size)
+    try:
+        query, out = land_feed(message_stream(spark, os.path.join(log, "*")), "gps", tempfile.mkdtemp(prefix="landed-"), by_event_date=True)
+        supervise([query])
+    finally:
+        spark.conf.unset(setting)
+    landed = spark.read.parquet(out)
+    assert landed.count() == 4000
+    assert len(landed.inputFiles()) in files
+
+
 def test_landing_by_date_partitions_rows(spark):
     folder = sample("sf0.001")
     landed = vehicle_landing_by_date(spark, folder)
