@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"  # delete a query's shuffle files when it ends
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings the jobs rely on (idempotent)."""
@@ -86,7 +88,15 @@ def reuse(df):
     The rows are written by ``DataFrame.checkpoint`` to the shared
     ``spark.checkpoint.dir``, so later stages read them back instead of
     rescanning the source (or re-parsing documents), and a lost executor
-    never forces recomputation from the raw tables.
+    never forces recomputation from the raw tables. The shuffle files behind
+    them are deleted at once instead of when the session next collects garbage,
+    so a job of many steps needs the disk of its largest step only.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:  # the setting holds for frames made under it
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
