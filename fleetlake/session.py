@@ -82,18 +82,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def reuse(df):
+def reuse(df, free_shuffles: bool = False):
     """Compute ``df`` once and cut its lineage for plans that read it several times.
 
     The rows are written by ``DataFrame.checkpoint`` to the shared
     ``spark.checkpoint.dir``, so later stages read them back instead of
     rescanning the source (or re-parsing documents), and a lost executor
-    never forces recomputation from the raw tables. The shuffle files behind
-    them are deleted at once instead of when the session next collects garbage,
+    never forces recomputation from the raw tables. With
+    ``free_shuffles``, the shuffle files behind them are deleted at once instead of when the session next collects garbage,
     so a job of many steps needs the disk of its largest step only.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    if not free_shuffles:
+        return df.checkpoint(eager=True)
     before = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")
     try:  # the setting holds for frames made under it
