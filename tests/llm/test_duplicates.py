@@ -3,10 +3,12 @@
 import hashlib
 import random
 
+import pandas as pd
+
 from fleetlake.llm.exact_duplicates import exact_duplicates
 from fleetlake.llm.graph import components
 from fleetlake.llm.near_duplicates import _node_sets, near_duplicates
-from fleetlake.llm.shared_passages import shared_passages
+from fleetlake.llm.shared_passages import LONG, _match, shared_passages
 
 SCHEMA = "doc_id long, text string, component_id string, band int"  # the last two clash with inner names
 
@@ -149,3 +151,20 @@ def test_every_copy_of_a_passage_in_a_document(spark):
         (3, ["again"] * 80), (4, _words(20, 44) + ["again"] * 80),
     ]
     assert _spans(spark, rows) == [(2, 1, 0, 60), (2, 1, 150, 210), (2, 1, 300, 360), (4, 3, 20, 100)]
+
+
+def test_a_passage_of_which_many_documents_hold_parts(spark):
+    passage = _words(50, 50)
+    parts = [passage[k : k + 37] for k in range(14)]
+    texts = [*parts, passage, *parts, *parts, *parts, passage]
+    rows = [(i, _words(40, 1000 + i) + words + _words(40, 2000 + i)) for i, words in enumerate(texts)]
+    assert _spans(spark, rows) == [(57, 14, 40, 90)]
+
+
+def test_common_windows_are_matched_alike_in_frames_of_any_size():
+    rng = random.Random(51)
+    rows = sorted((seed, doc, place, rng.randrange(4) << 28) for seed in (LONG, 5 * LONG) for doc in range(40) for place in range(rng.randrange(1, 3)))
+    frame = pd.DataFrame(rows, columns=["seed", "doc_id", "place", "around"])
+    whole = {tuple(r) for f in _match(iter([frame])) for r in f.to_numpy().tolist()}
+    for size in (1, 3, 7, 50):
+        assert {tuple(r) for f in _match(frame[k : k + size] for k in range(0, len(frame), size)) for r in f.to_numpy().tolist()} == whole
