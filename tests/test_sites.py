@@ -9,6 +9,23 @@ from fleetlake.plans.sites import site_attendance
 GPS = "id string, deviceId string, timestamp timestamp, latitude double, longitude double"
 
 
+def _rows_out(frame):
+    """Rows that each step of the plan of ``frame`` gave, by its place there."""
+    frame.collect()
+    steps, found = [frame._jdf.queryExecution().executedPlan()], {}
+    while steps:
+        step = steps.pop()
+        if step.metrics().contains("numOutputRows"):
+            found[len(found)] = step.metrics().apply("numOutputRows").value()
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            steps.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            steps.append(step.plan())
+        steps += [step.children().apply(k) for k in range(step.children().size())]
+    return found
+
+
 def _near(rng, lat, lon, km):
     return max(-90.0, min(90.0, lat + rng.gauss(0, km / 111))), (lon + rng.gauss(0, km / 40) + 180) % 360 - 180
 
@@ -42,3 +59,19 @@ def test_equals_measuring_every_pair(spark):
         times, distances = zip(*expected[key])
         assert (points, first, last) == (len(times), min(times), max(times)) and abs(nearest - min(distances)) < 1e-9
     assert site_attendance(spark.createDataFrame(rows, GPS), table.limit(0)).count() == 0
+
+
+def test_pairs_of_points_and_sites_never_become_rows(spark, monkeypatch):
+    """A ride that lies at many sites leaves a block as one row for each site, also where small blocks split its day."""
+    start = dt.datetime(2026, 3, 2, 9)
+    rows = [(str(k), f"d{k % 3}", start + dt.timedelta(seconds=k), 36.7 + k / 1e6, -4.46) for k in range(900)]
+    centres = [(k, 36.7, -4.46, 5.0 + k) for k in range(40)]
+    gps, table = spark.createDataFrame(rows, GPS), spark.createDataFrame(centres, "site_id long, latitude double, longitude double, radius_km double")
+    whole = site_attendance(gps, table)
+    largest = max(v for v in _rows_out(whole).values())
+    assert largest < 18_000 and whole.count() == 120 and {r.points for r in whole.collect()} == {300}  # 36,000 pairs
+    monkeypatch.setattr("fleetlake.plans.sites.BLOCK_POINTS", 70)
+    monkeypatch.setattr("fleetlake.plans.sites.BLOCK_SITES", 7)
+    assert sorted(site_attendance(gps, table).collect()) == sorted(whole.collect())
+    twice = {r.site_id: r.points for r in site_attendance(gps, table.union(table)).collect()}
+    assert len(twice) == 40 and set(twice.values()) == {600}
