@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import pickle
 import sys
 import tempfile
 
@@ -26,6 +27,7 @@ from fleetlake.streaming.ingest import (
     vehicle_landing_by_date,
 )
 from fleetlake.streaming.sources import broker_source, message_stream
+from fleetlake.streaming.stateful import _packed, _unpacked
 from tests.conftest import sample
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
@@ -245,3 +247,15 @@ def test_live_feeds_subscribe_to_their_own_topics(spark, monkeypatch):
         assert r.options["format"] == "kafka" and r.options["kafka.bootstrap.servers"] == "broker:9092"
         assert r.options["startingOffsets"] == "earliest" and r.options["maxOffsetsPerTrigger"] == "1000"
     assert spark.read.parquet(landed["gps_data"]).count() == 5
+
+
+def test_buffered_rows_are_kept_packed():
+    """A day of one device waits in a fraction of the space of its plain values; the rows are made up for the test."""
+    n = 5000
+    rows = {
+        "deviceId": ["veh-1"] * n, "kind": ["point"] * n, "id": [f"{k:08x}" for k in range(n)], "latitude": [36.7 + k / 1e5 for k in range(n)],
+        "temperature": [None] * n, "humidity": [None, 60] * (n // 2), "inside": [True, None] * (n // 2), "__t_us": [1_772_000_000_000_000 + k * 1_000_000 for k in range(n)],
+    }
+    packed = _packed(rows)
+    assert _unpacked(packed, list(rows)) == rows and len(packed) < len(pickle.dumps(tuple(rows.values()))) / 2
+    assert _unpacked(_packed({n: [] for n in rows}), list(rows)) == {n: [] for n in rows}
